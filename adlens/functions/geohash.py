@@ -1,60 +1,91 @@
-"""Standard base-32 geohash as a Spark expression.
+"""Standard base-32 geohash with built-in Spark expressions.
 
 A geohash of ``n`` characters splits longitude and latitude into
-``5n / 2`` bits each by repeated halving, interleaves them with the
-longitude bit first and writes each 5-bit group with the alphabet below.
-Halving is exact in binary floating point, so the cell index along an axis
-is ``floor((v - min) / range * 2**bits)``; a point on a cell edge falls in
-the upper cell.  Bit interleaving uses the usual Morton "spread" masks, so
-the whole code is a handful of integer operations per row.
+``ceil(5n/2)`` and ``floor(5n/2)`` bits by repeated halving, interleaves them
+with the longitude bit first and writes each 5-bit group with the alphabet
+below.  Halving is exact in binary floating point, so the cell index along an
+axis is ``floor((v - min) / range * 2**bits)``; a point on a cell edge falls
+in the upper cell.
+
+:func:`with_geohash` adds the cell in three projections (axis indexes, the
+interleaved code, the text) so every intermediate value is computed once per
+row; Catalyst keeps the projections apart because each value is used many
+times by the next one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The geohash base-32 alphabet (digits and lower-case letters without a, i, l, o).
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
-_SPREAD_STEPS = [
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-]
-
 
-def _spread(v: Column) -> Column:
-    """Insert a zero bit after every bit of a value below 2**32."""
-    for shift, mask in _SPREAD_STEPS:
-        v = F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
-    return v
+def _bits(precision: int) -> tuple[int, int, int]:
+    if not 1 <= precision <= 12:
+        raise ValueError("precision must be between 1 and 12")
+    total = 5 * precision
+    return total, (total + 1) // 2, total // 2
 
 
-def _axis_index(v: Column, low: float, span: float, bits: int) -> Column:
+def axis_index(v: Column, low: float, span: float, bits: int) -> Column:
+    """Cell index of ``v`` on an axis split into ``2**bits`` equal cells."""
     idx = F.floor((v - F.lit(low)) / F.lit(span) * F.lit(float(1 << bits))).cast("long")
-    top = (1 << bits) - 1
-    return F.least(F.greatest(idx, F.lit(0).cast("long")), F.lit(top).cast("long"))
+    return F.least(F.greatest(idx, F.lit(0).cast("long")), F.lit((1 << bits) - 1).cast("long"))
 
 
-def geohash(lat: Column, lon: Column, precision: int = 8) -> Column:
-    """Geohash cell of numeric ``lat``/``lon`` with ``precision`` characters (1..12)."""
-    if not 1 <= precision <= 12:
-        raise ValueError("precision must be between 1 and 12")
-    total = 5 * precision
-    lon_bits = (total + 1) // 2
-    lat_bits = total // 2
-    x = _axis_index(lon, -180.0, 360.0, lon_bits)
-    y = _axis_index(lat, -90.0, 180.0, lat_bits)
-    if lon_bits == lat_bits:
-        code = F.shiftleft(_spread(x), 1).bitwiseOR(_spread(y))
-    else:
-        # One extra longitude bit: it leads, the rest interleave as usual.
-        code = _spread(x).bitwiseOR(F.shiftleft(_spread(y), 1))
+def interleave(x: Column, y: Column, precision: int) -> Column:
+    """Interleave longitude index ``x`` and latitude index ``y``, longitude first."""
+    total, lon_bits, lat_bits = _bits(precision)
+    terms = []
+    for j in range(lon_bits):  # longitude bit j (from the top) sits at position total-1-2j
+        terms.append(F.shiftleft(F.shiftright(x, lon_bits - 1 - j).bitwiseAND(F.lit(1)).cast("long"),
+                                 total - 1 - 2 * j))
+    for j in range(lat_bits):  # latitude bit j sits at position total-2-2j
+        terms.append(F.shiftleft(F.shiftright(y, lat_bits - 1 - j).bitwiseAND(F.lit(1)).cast("long"),
+                                 total - 2 - 2 * j))
+    code = terms[0]
+    for t in terms[1:]:
+        code = code.bitwiseOR(t)
+    return code
+
+
+def code_to_text(code: Column, precision: int) -> Column:
+    total, _, _ = _bits(precision)
     alphabet = F.lit(GEOHASH_ALPHABET)
     return F.concat(*[
-        F.substr(alphabet, F.shiftright(code, total - 5 * (i + 1)).bitwiseAND(F.lit(31)).cast("int") + 1, F.lit(1))
+        F.substr(alphabet, F.shiftright(code, total - 5 * (i + 1)).bitwiseAND(F.lit(31)).cast("int") + 1,
+                 F.lit(1))
         for i in range(precision)
     ])
+
+
+def geohash(lat: Column, lon: Column, precision: int = 8) -> Column:
+    """Geohash cell text of numeric ``lat``/``lon`` as a single expression.
+
+    Pass plain column references: the inputs are used once per bit.  Inside
+    a DataFrame pipeline prefer :func:`with_geohash`.
+    """
+    _, lon_bits, lat_bits = _bits(precision)
+    return code_to_text(interleave(axis_index(lon, -180.0, 360.0, lon_bits),
+                                   axis_index(lat, -90.0, 180.0, lat_bits), precision), precision)
+
+
+def with_geohash(df: DataFrame, lat: str, lon: str, out: str = "geohash",
+                 precision: int = 8, when: Column | None = None) -> DataFrame:
+    """Add column ``out``: the geohash of numeric columns ``lat``/``lon``.
+
+    Rows where ``when`` is false (or the inputs are NULL) get NULL.
+    """
+    _, lon_bits, lat_bits = _bits(precision)
+    gx, gy, gc = f"_{out}_x", f"_{out}_y", f"_{out}_code"
+    staged = df.withColumns({
+        gx: axis_index(F.col(lon), -180.0, 360.0, lon_bits),
+        gy: axis_index(F.col(lat), -90.0, 180.0, lat_bits),
+    })
+    staged = staged.withColumn(gc, interleave(F.col(gx), F.col(gy), precision))
+    text = code_to_text(F.col(gc), precision)
+    if when is not None:
+        text = F.when(when, text)
+    return staged.withColumn(out, text).drop(gx, gy, gc)

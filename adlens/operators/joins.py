@@ -1,0 +1,27 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dictionary side is broadcast only when it has at most this many rows.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    Counting ``limit(max_rows + 1)`` stops reading once the bound is passed,
+    so the check costs little even when the table is large.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def sized_broadcast(side: DataFrame, source: DataFrame | None = None,
+                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``side`` with a broadcast hint when ``source`` (default ``side``),
+    whose row count bounds ``side``'s, is proven small; else ``side`` as is,
+    and Spark shuffles both sides of the join."""
+    probe = source if source is not None else side
+    return F.broadcast(side) if has_at_most(probe, max_rows) else side
