@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.functions.geohash import with_geohash
-from adlens.functions.numbers import parse_double_or_null
+from adlens.functions.number_parsing import parse_double_or_null
 from adlens.functions.text import is_blank
 
 # The service box: exclusive bounds on latitude and longitude.

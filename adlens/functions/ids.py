@@ -27,11 +27,16 @@ def has_device_id() -> Column:
 
 
 def device_ids() -> Column:
-    """Array of the event's prefixed, upper-cased IDs in priority order."""
-    return F.array_compact(F.array(*[
+    """Array of the event's prefixed, upper-cased IDs in priority order.
+
+    Prefixes differ per column, so the IDs of one event are distinct and
+    removing the NULL slots with ``array_except`` keeps them all, in order.
+    """
+    slots = F.array(*[
         F.when(_filled(name), F.concat(F.lit(prefix), F.upper(F.col(name))))
         for name, prefix in ID_COLUMNS
-    ]))
+    ])
+    return F.array_except(slots, F.array(F.lit(None).cast("string")))
 
 
 def primary_id(ids: Column) -> Column:

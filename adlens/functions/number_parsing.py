@@ -31,24 +31,25 @@ def java_int(c: Column) -> Column:
     return F.coalesce(F.when(c.rlike(INT_SYNTAX), c.try_cast("int")), F.lit(0))
 
 
-def _double_core(c: Column) -> Column:
-    body = F.regexp_replace(F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", ""), r"[fFdD]\z", "")
-    return (
-        F.when(body.rlike(r"^[+-]?NaN\z"), F.lit(float("nan")))
-        .when(body.rlike(r"^\+?Infinity\z"), F.lit(float("inf")))
-        .when(body == "-Infinity", F.lit(float("-inf")))
-        .otherwise(body.try_cast("double"))
-    )
+def parse_double_or_null(c: Column) -> Column:
+    """Java ``double`` parse that yields NULL instead of 0 for bad text.
+
+    Spark's ``try_cast`` to double calls Java's own parser, but also accepts
+    the spellings ``nan``/``inf``/``infinity`` in any case, and Java itself
+    accepts hexadecimal floats.  The cast is the fast path; hexadecimal text
+    is refused, and the rare NaN or infinite results are confirmed against
+    Java's decimal syntax.
+    """
+    v = c.try_cast("double")
+    special = F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
+    return (F.when(v.isNull() | c.contains("x") | c.contains("X"), F.lit(None).cast("double"))
+            .when(special, F.when(c.rlike(DOUBLE_SYNTAX), v))
+            .otherwise(v))
 
 
 def java_double(c: Column) -> Column:
     """Parse text as a Java ``double``; anything else, NULL included, gives 0.0."""
-    return F.coalesce(F.when(c.rlike(DOUBLE_SYNTAX), _double_core(c)), F.lit(0.0))
-
-
-def parse_double_or_null(c: Column) -> Column:
-    """Java ``double`` parse that yields NULL instead of 0 for bad text."""
-    return F.when(c.rlike(DOUBLE_SYNTAX), _double_core(c))
+    return F.coalesce(parse_double_or_null(c), F.lit(0.0))
 
 
 def int_parse_state(c: Column) -> Column:
@@ -64,6 +65,6 @@ def double_parse_state(c: Column) -> Column:
     """'empty', 'bad' or 'ok' for a raw double field."""
     return (
         F.when(c == "", F.lit("empty"))
-        .when(c.rlike(DOUBLE_SYNTAX) & _double_core(c).isNotNull(), F.lit("ok"))
+        .when(parse_double_or_null(c).isNotNull(), F.lit("ok"))
         .otherwise(F.lit("bad"))
     )

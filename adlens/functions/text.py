@@ -2,8 +2,7 @@
 
 * "Blank" is NULL, empty, or only Java white space (``Character.isWhitespace``:
   tab, line breaks, U+3000 and the other space separators except the
-  non-breaking ones).  Java regular expressions, which ``rlike`` uses, name this
-  class ``\\p{javaWhitespace}``.
+  non-breaking ones).
 * Java's ``String.trim`` strips every character up to U+0020 at both ends,
   which Spark's ``trim`` (spaces only) does not.
 """
@@ -13,12 +12,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BLANK = r"^\p{javaWhitespace}*\z"
+# Characters for which Java's Character.isWhitespace is true: tab, line feed,
+# vertical tab, form feed, carriage return, the four information separators,
+# and the Unicode space, line and paragraph separators except the no-break
+# spaces U+00A0, U+2007 and U+202F.
+JAVA_WHITESPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2008\u2009\u200a"
+    "\u2028\u2029\u205f\u3000"
+)
+# Characters Java's String.trim removes: U+0000 to U+0020.
+TRIM_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def is_blank(c: Column) -> Column:
     """True for NULL, '' or a string of Java white space only."""
-    return c.isNull() | c.rlike(_BLANK)
+    return c.isNull() | (F.translate(c, JAVA_WHITESPACE, "") == "")
 
 
 def not_blank(c: Column) -> Column:
@@ -27,7 +36,7 @@ def not_blank(c: Column) -> Column:
 
 def java_trim(c: Column) -> Column:
     """Remove characters U+0000..U+0020 at both ends, like ``String.trim``."""
-    return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
+    return F.btrim(c, F.lit(TRIM_CHARS))
 
 
 def utf16_length(c: Column) -> Column:

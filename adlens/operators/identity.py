@@ -27,7 +27,8 @@ def identity_edges(ad_log: DataFrame, exclude_ids: DataFrame | None = None) -> D
     (column ``id``) optionally removes known placeholder values first.
     """
     events = events_with_ids(ad_log)
-    edges = events.select(F.col("user_id").alias("src"), F.explode("ids").alias("dst"))
+    edges = (events.select(F.col("user_id").alias("src"), F.explode_outer("ids").alias("dst"))
+             .where(F.col("dst").isNotNull()))
     if exclude_ids is not None:
         ex = exclude_ids.select(F.col("id").alias("_x"))
         edges = edges.join(ex, edges["src"] == ex["_x"], "left_anti")

@@ -1,0 +1,23 @@
+"""Spreading a narrow input over all task slots.
+
+A scan yields one task per file split.  When a table arrives as a few large
+row groups, the CPU-heavy per-event work (ID arrays, tags, geohash cells)
+would run in a handful of tasks while the other slots idle.  :func:`spread`
+round-robins such an input over the cluster's default parallelism; a scan
+that already has at least that many splits, the normal case for large logs,
+is returned unchanged.  Filters and column pruning still reach the scan
+below the repartition.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if target <= 1 or df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -33,6 +33,7 @@ from adlens.functions.coords import with_cell
 from adlens.functions.ids import alias_ids, device_ids, has_device_id, primary_id
 from adlens.functions.text import is_blank, java_trim, not_blank, split_keep_inner, utf16_length
 from adlens.operators.joins import BROADCAST_MAX_ROWS, has_at_most
+from adlens.operators.parallelism import spread
 
 ALL_FAMILIES = ("slot", "channel", "app", "device", "region", "keyword", "district", "alias")
 MERGED_FAMILIES = ("slot", "channel", "app", "device", "region", "keyword")
@@ -55,15 +56,6 @@ KEYWORD_MAX_LEN = 8
 GEOHASH_PRECISION = 8
 
 
-def _entry(kind: str, key: Column, weight: int = 1) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), key.cast("string").alias("key"),
-                    F.lit(weight).cast("int").alias("weight"))
-
-
-def _tag_if(cond: Column, tag: Column) -> Column:
-    return F.when(cond, _entry(TAG, tag))
-
-
 def _code(value: Column, codes: dict, other: str) -> Column:
     expr = None
     for k, code in codes.items():
@@ -71,6 +63,10 @@ def _code(value: Column, codes: dict, other: str) -> Column:
     return expr.otherwise(F.lit(other))
 
 
+def _tag_if(cond: Column, tag: Column) -> Column:
+    return F.when(cond, tag)
+
+
 def slot_entries() -> list[Column]:
     slot_type = F.coalesce(F.col("adspacetype"), F.lit(0))
     return [
@@ -86,9 +82,9 @@ def channel_entries() -> list[Column]:
 
 def device_entries() -> list[Column]:
     return [
-        _entry(TAG, _code(F.col("client"), OS_CODES, OS_OTHER)),
-        _entry(TAG, _code(F.upper(F.col("networkmannername")), NETWORK_CODES, NETWORK_OTHER)),
-        _entry(TAG, _code(F.col("ispname"), CARRIER_CODES, CARRIER_OTHER)),
+        _code(F.col("client"), OS_CODES, OS_OTHER),
+        _code(F.upper(F.col("networkmannername")), NETWORK_CODES, NETWORK_OTHER),
+        _code(F.col("ispname"), CARRIER_CODES, CARRIER_OTHER),
         _tag_if(not_blank(F.col("device")), F.concat(F.lit("DN"), F.col("device"))),
     ]
 
@@ -100,23 +96,30 @@ def region_entries() -> list[Column]:
     ]
 
 
+def keyword_qualifies(token: Column, min_len: int = KEYWORD_MIN_LEN, max_len: int = KEYWORD_MAX_LEN) -> Column:
+    """Trimmed UTF-16 length of an untrimmed token within bounds."""
+    return utf16_length(java_trim(token)).between(min_len, max_len)
+
+
+def raw_keyword_tokens(keywords: Column = F.col("keywords")) -> Column:
+    """Distinct '|'-separated tokens of an event, untrimmed (not yet length-checked)."""
+    return F.array_distinct(F.coalesce(F.split(keywords, r"\|", -1), F.array().cast("array<string>")))
+
+
 def keyword_tokens(keywords: Column = F.col("keywords"),
                    min_len: int = KEYWORD_MIN_LEN, max_len: int = KEYWORD_MAX_LEN) -> Column:
-    """Distinct '|'-separated tokens whose trimmed UTF-16 length is in range.
+    """Distinct tokens whose trimmed UTF-16 length is in range (tokens stay untrimmed)."""
+    return F.filter(raw_keyword_tokens(keywords), lambda t: keyword_qualifies(t, min_len, max_len))
 
-    Tokens stay untrimmed: the stop-word test and the tag use them verbatim.
-    """
-    tokens = F.coalesce(F.split(keywords, r"\|", -1), F.array().cast("array<string>"))
-    kept = F.filter(tokens, lambda t: utf16_length(java_trim(t)).between(min_len, max_len))
-    return F.array_distinct(kept)
 
-
-def keyword_entries() -> Column:
-    return F.transform(keyword_tokens(), lambda t: _entry(KEYWORD, t))
+# Lookup entries share the array of finished tags; a control-character
+# marker no tag can start with keeps them apart.
+_LOOKUP_MARK = "\u0000"
 
 
 def app_entries() -> list[Column]:
-    return [F.when(is_blank(F.col("appname")) & F.col("appid").isNotNull(), _entry(APP, F.col("appid")))]
+    return [F.when(is_blank(F.col("appname")) & F.col("appid").isNotNull(),
+                   F.concat(F.lit(_LOOKUP_MARK + APP), F.col("appid")))]
 
 
 CELL_COL = "_cell"
@@ -124,30 +127,30 @@ CELL_COL = "_cell"
 
 def district_entries() -> list[Column]:
     """Needs the ``_cell`` column that :func:`events_with_ids` adds on request."""
-    return [F.when(F.col(CELL_COL).isNotNull(), _entry(CELL, F.col(CELL_COL)))]
-
-
-def alias_entries(ids: Column) -> Column:
-    return F.transform(alias_ids(ids), lambda a: _entry(ALIAS, a, 0))
+    return [F.when(F.col(CELL_COL).isNotNull(), F.concat(F.lit(_LOOKUP_MARK + CELL), F.col(CELL_COL)))]
 
 
-def custom_entries(rule: Column) -> Column:
-    """Entries of a caller-defined family: ``rule`` is an
-    ``array<struct<tag: string, weight: int-like>>`` Column over log columns."""
-    return F.transform(F.coalesce(rule, F.array()), lambda s: F.struct(
-        F.lit(TAG).alias("kind"), s["tag"].cast("string").alias("key"),
-        s["weight"].cast("int").alias("weight")))
-
-
-def event_entries(families: Iterable[str], ids: Column,
-                  custom_rules: Iterable[Column] = ()) -> Column:
-    """One array of distinct entries per event for the chosen families."""
+def _check_families(families: Iterable[str]) -> set[str]:
     families = set(families)
     unknown = families - set(ALL_FAMILIES)
     if unknown:
         raise ValueError(f"unknown tag families: {sorted(unknown)}")
+    return families
+
+
+def event_entries(families: Iterable[str], ids: Column,
+                  custom_rules: Iterable[Column] = ()) -> tuple[Column, Column, list[tuple[str, Column]]]:
+    """The entries of each event as one ``array<string>`` plus its layout.
+
+    Returns ``(entries, weights, segments)``: ``entries`` concatenates fixed
+    slots for single-valued families (finished tags, or marked lookup keys;
+    NULL when absent), then the event's distinct keyword tokens, alias IDs
+    and custom tags; ``segments`` names each part with its length, so the
+    position of an exploded entry tells its kind.  Parts are distinct by
+    construction (family prefixes differ), so no per-event dedup is needed.
+    """
+    families = _check_families(families)
     singles: list[Column] = []
-    arrays: list[Column] = []
     if "slot" in families:
         singles += slot_entries()
     if "channel" in families:
@@ -160,16 +163,29 @@ def event_entries(families: Iterable[str], ids: Column,
         singles += app_entries()
     if "district" in families:
         singles += district_entries()
+    segments: list[tuple[str, Column]] = []
+    parts: list[Column] = []
+    if singles:
+        parts.append(F.array(*singles))
+        segments.append(("single", F.lit(len(singles))))
     if "keyword" in families:
-        arrays.append(keyword_entries())
+        kw = raw_keyword_tokens()
+        parts.append(kw)
+        segments.append(("keyword", F.size(kw)))
     if "alias" in families:
-        arrays.append(alias_entries(ids))
-    arrays += [custom_entries(r) for r in custom_rules]
-    parts = ([F.array_compact(F.array(*singles))] if singles else []) + arrays
+        al = alias_ids(ids)
+        parts.append(al)
+        segments.append(("alias", F.size(al)))
+    weights = F.array().cast("array<int>")
+    for rule in custom_rules:
+        r = F.coalesce(rule, F.array())
+        parts.append(r["tag"].cast("array<string>"))
+        segments.append(("custom", F.size(r)))
+        weights = F.concat(weights, r["weight"].cast("array<int>"))
     if not parts:
-        return F.array()
-    merged = parts[0] if len(parts) == 1 else F.concat(*parts)
-    return F.array_distinct(merged)
+        return F.array().cast("array<string>"), weights, segments
+    entries = parts[0] if len(parts) == 1 else F.concat(*parts)
+    return entries, weights, segments
 
 
 def events_with_ids(ad_log: DataFrame, with_cells: bool = False) -> DataFrame:
@@ -179,7 +195,7 @@ def events_with_ids(ad_log: DataFrame, with_cells: bool = False) -> DataFrame:
     The ID test is a disjunction of plain column comparisons, so it reaches
     the Parquet reader as a pushed filter.
     """
-    events = (ad_log.where(has_device_id())
+    events = (spread(ad_log.where(has_device_id()))
               .withColumn("ids", device_ids())
               .withColumn("user_id", primary_id(F.col("ids"))))
     if with_cells:
@@ -189,11 +205,55 @@ def events_with_ids(ad_log: DataFrame, with_cells: bool = False) -> DataFrame:
 
 def event_entry_rows(ad_log: DataFrame, families: Iterable[str],
                      custom_rules: Iterable[Column] = ()) -> DataFrame:
-    """(user_id, kind, key, weight): one row per distinct entry of each event."""
+    """(user_id, kind, key, weight): one row per distinct entry of each event.
+
+    One ``posexplode`` of a string array; the entry's position gives its
+    kind, so every expression stays inside generated code.
+    """
     families = tuple(families)
     events = events_with_ids(ad_log, with_cells="district" in families)
-    entries = event_entries(families, F.col("ids"), custom_rules)
-    return events.select("user_id", F.inline(entries))
+    entries, weights, segments = event_entries(families, F.col("ids"), custom_rules)
+    ends: dict[str, str] = {}
+    cols = {}
+    offset = F.lit(0)
+    for i, (name, length) in enumerate(segments):
+        offset = offset + length
+        cols[f"_end{i}"] = offset
+        ends[name] = f"_end{i}"
+    # posexplode_outer: a plain explode would make Catalyst infer a filter on
+    # the array and push it, with every staged column inlined, to the scan.
+    staged = events.select("user_id", entries.alias("_entries"), weights.alias("_weights"),
+                           *[c.alias(n) for n, c in cols.items()])
+    exploded = staged.select("user_id", "_weights", *cols.keys(),
+                             F.posexplode_outer("_entries").alias("_pos", "_e")).where(F.col("_e").isNotNull())
+    pos, e = F.col("_pos"), F.col("_e")
+    kind = None
+    weight = None
+    custom_start: Column = F.lit(0)
+    for i, (name, _) in enumerate(segments):
+        if name != "custom":
+            custom_start = F.col(f"_end{i}")
+    for i, (name, _) in enumerate(segments):
+        inside = pos < F.col(f"_end{i}")
+        if name == "single":
+            k = F.when(e.startswith(_LOOKUP_MARK), F.substring(e, 2, 1)).otherwise(F.lit(TAG))
+            w = F.lit(1)
+        elif name == "keyword":
+            k = F.when(keyword_qualifies(e), F.lit(KEYWORD))
+            w = F.lit(1)
+        elif name == "alias":
+            k = F.lit(ALIAS)
+            w = F.lit(0)
+        else:
+            k = F.lit(TAG)
+            w = F.get(F.col("_weights"), pos - custom_start)
+        kind = F.when(inside, k) if kind is None else kind.when(inside, k)
+        weight = F.when(inside, w) if weight is None else weight.when(inside, w)
+    if kind is None:
+        return ad_log.sparkSession.createDataFrame([], "user_id string, kind string, key string, weight int")
+    key = F.when(e.startswith(_LOOKUP_MARK), F.substring(e, 3, 1 << 30)).otherwise(e)
+    rows = exploded.select("user_id", kind.alias("kind"), key.alias("key"), weight.cast("int").alias("weight"))
+    return rows.where(F.col("kind").isNotNull())
 
 
 def entry_counts(ad_log: DataFrame, families: Iterable[str],
@@ -260,7 +320,9 @@ def resolve_entries(rows: DataFrame, stop_words: DataFrame | None = None,
             .otherwise(F.array(single))
     else:
         tags = F.array(single)
-    return (r.select("user_id", F.explode(tags).alias("tag"), "weight")
+    # explode_outer: a plain explode would make Catalyst infer a size filter
+    # and push the whole tag expression below the joins.
+    return (r.select("user_id", F.explode_outer(tags).alias("tag"), "weight")
             .where(F.col("tag").isNotNull()))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators import tags as TG
 from adlens.plans.inputs import ad_log
@@ -77,3 +78,38 @@ def alias_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All tag families summed per primary device ID: (user_id, tag, weight)."""
     return tags_for(spark, tables_dir, TG.ALL_FAMILIES)
+
+
+def day_part_rule() -> Column:
+    """Example custom family: the part of day of the request time.
+
+    ``TD`` + night (0-5 h), morning (6-11 h), afternoon (12-17 h) or
+    evening (18-23 h), weight 1; no tag when the time is malformed.
+    """
+    d = F.col("requestdate")
+    hour = F.when(d.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"), F.substring(d, 12, 2).cast("int"))
+    part = (F.when(hour < 6, F.lit("night")).when(hour < 12, F.lit("morning"))
+            .when(hour < 18, F.lit("afternoon")).when(hour < 24, F.lit("evening")))
+    return F.when(part.isNotNull(),
+                  F.array(F.struct(F.concat(F.lit("TD"), part).alias("tag"), F.lit(1).alias("weight"))))
+
+
+def custom_tag_rule(spark: SparkSession, tables_dir: str, rule: Column | None = None) -> DataFrame:
+    """User profiles with a caller-defined tag family added.
+
+    ``rule`` is a Column over log columns giving
+    ``array<struct<tag: string, weight: int>>`` per event; the default tags
+    the part of day.  Its tags are summed with the built-in families.
+    """
+    return tags_for(spark, tables_dir, TG.ALL_FAMILIES, [rule if rule is not None else day_part_rule()])
+
+
+def user_profile_job(spark: SparkSession, tables_dir: str, out: str | None = None,
+                     fmt: str = "json") -> DataFrame:
+    """Whole profiling job: one record per user with its tags sorted, written as JSON lines."""
+    from adlens.operators.profiles import nest_user_profiles
+    from adlens.session import materialize, work_path
+    from adlens.sinks.writers import write_profiles
+    profiles = materialize(nest_user_profiles(user_profiles(spark, tables_dir)))
+    write_profiles(profiles, out or work_path(spark, "user_profile_job"), fmt)
+    return profiles

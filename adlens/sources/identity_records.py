@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.numbers import INT_SYNTAX
+from adlens.functions.number_parsing import INT_SYNTAX
 
 
 def read_identity_records(lines: DataFrame, value_col: str = "value",

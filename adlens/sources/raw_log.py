@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.numbers import java_double, java_int
+from adlens.functions.number_parsing import java_double, java_int
 from adlens.schema import AD_LOG_LAYOUT, N_FIELDS
 
 FIELDS = "_fields"
@@ -66,7 +66,8 @@ def type_ad_log(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def ingest_lines(lines: DataFrame, value_col: str = "value",
                  keep: list[str] | None = None) -> DataFrame:
     """Raw lines -> typed ad log (split, drop short lines, type)."""
-    return type_ad_log(filter_complete_records(lines, value_col), keep)
+    from adlens.operators.parallelism import spread
+    return type_ad_log(filter_complete_records(spread(lines), value_col), keep)
 
 
 def rejected_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
