@@ -141,3 +141,9 @@ def sql_over_log(spark: SparkSession, tables_dir: str,
     ad_log(spark, tables_dir).createOrReplaceTempView("log")
     return spark.sql(sql)
 
+
+
+def ingest_number_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per numeric log column: raw values that were empty or unparsable (so became 0)."""
+    from adlens.operators.ingest import number_repairs
+    return number_repairs(log_lines(spark, tables_dir))
