@@ -43,9 +43,9 @@ def _oriented(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     mins = e.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "u")
+    # Duplicates are left for the small-star step, which removes them.
     return (e.join(mins, e["b"] == mins["u"], "left")
-            .select(F.col("a"), F.coalesce(F.col("m"), F.col("b")).alias("b"))
-            .distinct())
+            .select(F.col("a"), F.coalesce(F.col("m"), F.col("b")).alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:

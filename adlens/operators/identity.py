@@ -36,9 +36,22 @@ def identity_edges(ad_log: DataFrame, exclude_ids: DataFrame | None = None) -> D
     return edges.distinct()
 
 
+def co_occurrence_stars(ad_log: DataFrame) -> DataFrame:
+    """(src, dst): each event's least ID linked to every ID of the event.
+
+    Same components as :func:`identity_edges`, but every star is already
+    centred on its least member, which saves the components rounds that
+    would otherwise move each star's centre there.
+    """
+    events = events_with_ids(ad_log)
+    return (events.select(F.array_min("ids").alias("src"), F.explode_outer("ids").alias("dst"))
+            .where(F.col("dst").isNotNull())
+            .distinct())
+
+
 def identity_components(ad_log: DataFrame) -> DataFrame:
     """(id, person_id) for every distinct ID of any event."""
-    comps = connected_components(identity_edges(ad_log))
+    comps = connected_components(co_occurrence_stars(ad_log))
     return comps.select("id", F.col("component").alias("person_id"))
 
 
