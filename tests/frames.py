@@ -10,6 +10,8 @@ import pandas as pd
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
     if isinstance(v, dict):
