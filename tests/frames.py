@@ -19,6 +19,7 @@ def _norm(v):
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
+        v = [x.asDict(recursive=True) if hasattr(x, "asDict") else x for x in v]
         if v and isinstance(v[0], tuple) and len(v[0]) == 2 and all(isinstance(p, tuple) for p in v):
             return tuple(sorted((k, _norm(x)) for k, x in v))
         return tuple(_norm(x) for x in v)
