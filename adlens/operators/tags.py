@@ -101,12 +101,13 @@ def keyword_qualifies(token: Column, min_len: int = KEYWORD_MIN_LEN, max_len: in
     return utf16_length(java_trim(token)).between(min_len, max_len)
 
 
-def raw_keyword_tokens(keywords: Column = F.col("keywords")) -> Column:
+def raw_keyword_tokens(keywords: Column | None = None) -> Column:
     """Distinct '|'-separated tokens of an event, untrimmed (not yet length-checked)."""
+    keywords = F.col("keywords") if keywords is None else keywords
     return F.array_distinct(F.coalesce(F.split(keywords, r"\|", -1), F.array().cast("array<string>")))
 
 
-def keyword_tokens(keywords: Column = F.col("keywords"),
+def keyword_tokens(keywords: Column | None = None,
                    min_len: int = KEYWORD_MIN_LEN, max_len: int = KEYWORD_MAX_LEN) -> Column:
     """Distinct tokens whose trimmed UTF-16 length is in range (tokens stay untrimmed)."""
     return F.filter(raw_keyword_tokens(keywords), lambda t: keyword_qualifies(t, min_len, max_len))
