@@ -76,14 +76,15 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     after ``max_rounds`` rather than return partial labels.
     """
     checkpoint_dir(edges.sparkSession)  # fail early without a shared folder
-    e = _oriented(edges, src, dst).checkpoint()
+    e = _oriented(edges, src, dst)
+    # A star forest is a fixed point of both steps, so testing after each
+    # round (never before the first) only costs one extra round at most.
     for _ in range(max_rounds):
+        e = _small_star(_large_star(e)).checkpoint()
         if _is_star_forest(e):
             break
-        e = _small_star(_large_star(e)).checkpoint()
     else:
-        if not _is_star_forest(e):
-            raise ComponentsDidNotConverge(f"no convergence within {max_rounds} rounds")
+        raise ComponentsDidNotConverge(f"no convergence within {max_rounds} rounds")
 
     ends = edges.select(F.col(src).alias("id")).unionByName(edges.select(F.col(dst).alias("id")))
     if vertices is not None:
