@@ -66,3 +66,15 @@ def coordinate_status(lat: Column, lon: Column) -> Column:
         .when(box_test(la, lo), F.lit("inside"))
         .otherwise(F.lit("outside"))
     )
+
+
+def filter_bounding_box(df: DataFrame, lat: str = "lat", lon: str = "long",
+                        lat_range: tuple[float, float] = LAT_RANGE,
+                        lon_range: tuple[float, float] = LON_RANGE) -> DataFrame:
+    """Rows whose coordinate texts parse and lie strictly inside the box."""
+    return df.where(box_test(parse_coordinate(F.col(lat)), parse_coordinate(F.col(lon)), lat_range, lon_range))
+
+
+def assign_geo_cells(df: DataFrame, precision: int = 8, out: str = "geohash") -> DataFrame:
+    """Add the geohash cell of every in-box row (NULL elsewhere)."""
+    return with_cell(df, out, precision).drop(LAT_VALUE, LON_VALUE, IN_BOX)

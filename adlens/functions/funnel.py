@@ -9,7 +9,7 @@ it effective, billed and won.  NULL numbers read as 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,17 @@ def bid() -> Column:
 
 def win() -> Column:
     return (num("iseffective") == 1) & (num("isbilling") == 1) & (num("iswin") == 1)
+
+
+def with_request_flags(df: DataFrame) -> DataFrame:
+    """Add 0/1 columns raw_requests, valid_requests and ad_requests."""
+    return df.withColumns({
+        "raw_requests": raw_request().cast("int"),
+        "valid_requests": valid_request().cast("int"),
+        "ad_requests": ad_request().cast("int"),
+    })
+
+
+def with_bid_flags(df: DataFrame) -> DataFrame:
+    """Add 0/1 columns bids and wins."""
+    return df.withColumns({"bids": bid().cast("int"), "wins": win().cast("int")})

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.schema import ID_COLUMNS
@@ -47,3 +47,18 @@ def primary_id(ids: Column) -> Column:
 def alias_ids(ids: Column) -> Column:
     """Every ID after the first."""
     return F.slice(ids, 2, len(ID_COLUMNS))
+
+
+def filter_has_user_id(df: DataFrame) -> DataFrame:
+    """Events carrying at least one device ID."""
+    return df.where(has_device_id())
+
+
+def with_user_ids(df: DataFrame, out: str = "user_ids") -> DataFrame:
+    """Add the event's prefixed, upper-cased IDs in priority order."""
+    return df.withColumn(out, device_ids())
+
+
+def with_primary_id(df: DataFrame, ids_col: str = "user_ids") -> DataFrame:
+    """Add ``user_id`` (the first ID) and ``alias_ids`` (the others)."""
+    return df.withColumns({"user_id": primary_id(F.col(ids_col)), "alias_ids": alias_ids(F.col(ids_col))})

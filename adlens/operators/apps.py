@@ -53,3 +53,21 @@ def unresolved_app_ids(ad_log: DataFrame, app_dict: DataFrame) -> DataFrame:
     counts = unnamed.groupBy("appid").agg(F.count(F.lit(1)).alias("events"))
     return counts.join(app_dict.select("appid"), "appid", "left_anti")
 
+
+
+def fill_app_names(ad_log: DataFrame, app_dict: DataFrame, missing: str | None = "unknow") -> DataFrame:
+    """A blank ``appname`` becomes the dictionary name of its ``appid``, or ``missing``.
+
+    The dictionary has one row per id, so the left join never multiplies
+    events; Spark broadcasts it when its size estimate is small.
+    """
+    names = app_dict.select(F.col("appid").alias("_fill_id"), F.col("app_name").alias("_fill_name"))
+    joined = ad_log.join(names, ad_log["appid"] == names["_fill_id"], "left")
+    filled = F.when(is_blank(F.col("appname")), F.coalesce(F.col("_fill_name"), F.lit(missing).cast("string"))) \
+        .otherwise(F.col("appname"))
+    return joined.withColumn("appname", filled).drop("_fill_id", "_fill_name")
+
+
+def lookup_app_names(ad_log: DataFrame, app_store: DataFrame) -> DataFrame:
+    """A blank ``appname`` becomes the store's name of its ``appid``, or NULL on a miss."""
+    return fill_app_names(ad_log, app_store, None)

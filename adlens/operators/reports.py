@@ -140,3 +140,9 @@ def vector_layout(df: DataFrame, keys: list[str]) -> DataFrame:
     """The funnel as seven doubles: the four measures, then three unused 0.0 slots."""
     return df.select(*keys, *[F.col(c).cast("double").alias(c) for c in FUNNEL],
                      *[F.lit(0.0).alias(f"unused_{i}") for i in range(1, 4)])
+
+
+def sql_over_log(ad_log: DataFrame, sql: str, view: str = "log") -> DataFrame:
+    """Expose ``ad_log`` as a temporary view and run ``sql`` over it."""
+    ad_log.createOrReplaceTempView(view)
+    return ad_log.sparkSession.sql(sql)

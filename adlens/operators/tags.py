@@ -360,3 +360,17 @@ def tag_events(ad_log: DataFrame, families: Iterable[str] = ALL_FAMILIES,
     tagged = resolve_entries(rows, used["stop"], used["app"], used["cell"], broadcast_lookups=small)
     return (tagged.groupBy("user_id", "tag")
             .agg(F.sum("weight").cast("bigint").alias("weight")))
+
+
+def remove_stopwords(tokens: DataFrame, stop_words: DataFrame, token_col: str = "token") -> DataFrame:
+    """Rows whose token is not exactly a stop word (anti join, size-checked broadcast)."""
+    from adlens.operators.joins import sized_broadcast
+    words = stop_words.select(F.col("word").alias(token_col)).distinct()
+    return tokens.join(sized_broadcast(words, stop_words), token_col, "left_anti")
+
+
+def join_districts(df: DataFrame, district_cells: DataFrame, cell_col: str = "geohash") -> DataFrame:
+    """Add ``business`` by exact cell match (no neighbour or prefix search); blank values miss."""
+    d = district_cells.where(not_blank(F.col("business"))).select(
+        F.col("geohash").alias(cell_col), "business")
+    return df.join(d, cell_col, "left")

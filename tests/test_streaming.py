@@ -35,3 +35,31 @@ def test_stream_with_restart_equals_batch(spark, sf0001, scratch_dir):
     final = S.run_stream(spark, stream, S.region_funnel, out, ckpt)
     expected = R.region_funnel(ingest_lines(lines))
     assert_same_rows(spark_rows(final), spark_rows(expected))
+
+
+def test_streams_equal_their_batch_results(spark, sf0001, scratch_dir):
+    from adlens.operators import tags as TG
+    from adlens.plans import streaming as SP
+    from adlens.plans.tags import Dictionaries
+    lines = spark.read.parquet(os.path.join(sf0001, "log_lines.parquet"))
+    typed = ingest_lines(lines)
+
+    profiles = SP.streaming_user_profiles(spark, sf0001, state_dir=os.path.join(scratch_dir, "p"))
+    d = Dictionaries(spark, sf0001)
+    batch = TG.tag_events(typed, TG.ALL_FAMILIES, d.stop_words, d.app_dict, d.district_cells,
+                          dictionary_sources=d.sources())
+    assert_same_rows(spark_rows(profiles), spark_rows(batch))
+
+    hourly = SP.streaming_hourly_volume(spark, sf0001, state_dir=os.path.join(scratch_dir, "h"))
+    expected = R.hourly_funnel(typed).select("hour", "events", "bids")
+    assert_same_rows(spark_rows(hourly), spark_rows(expected))
+
+    first = SP.streaming_device_first_seen(spark, sf0001, state_dir=os.path.join(scratch_dir, "f"))
+    ids = TG.events_with_ids(typed)
+    well_formed = F.col("requestdate").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
+    expected = ids.groupBy("user_id").agg(F.min(F.when(well_formed, F.col("requestdate"))).alias("first_seen"),
+                                          F.count(F.lit(1)).alias("events"))
+    assert_same_rows(spark_rows(first), spark_rows(expected))
+
+    apps = SP.streaming_app_funnel(spark, sf0001, state_dir=os.path.join(scratch_dir, "a"))
+    assert_same_rows(spark_rows(apps), spark_rows(R.app_funnel(typed)))
