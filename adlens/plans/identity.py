@@ -10,7 +10,7 @@ from adlens.operators.graph import component_members, connected_components
 from adlens.plans.inputs import ad_log
 from adlens.plans.tags import Dictionaries
 from adlens.session import materialize, work_path
-from adlens.sinks.writers import write_profiles
+from adlens.sinks.writers import write_and_read_profiles
 from adlens.sources.identity_records import read_identity_records as parse_records
 from adlens.sources.tables import read_table
 
@@ -49,9 +49,8 @@ def person_profile_job(spark: SparkSession, tables_dir: str, out: str | None = N
                        fmt: str = "json") -> DataFrame:
     """Whole merged-profile job: one record per person with sorted IDs and tags."""
     tags, persons = _person_tags(spark, tables_dir, False)
-    profiles = materialize(I.nest_person_profiles(tags, persons))
-    write_profiles(profiles, out or work_path(spark, "person_profile_job"), fmt)
-    return profiles
+    return write_and_read_profiles(I.nest_person_profiles(tags, persons),
+                                   out or work_path(spark, "person_profile_job"), fmt)
 
 
 def person_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,9 +76,8 @@ def read_identity_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def identity_record_merge(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Records sharing any name merged, tag weights summed; one JSON line per group."""
-    merged = materialize(I.merge_identity_records(read_identity_records(spark, tables_dir)))
-    write_profiles(merged, out or work_path(spark, "identity_record_merge"), "json")
-    return merged
+    return write_and_read_profiles(I.merge_identity_records(read_identity_records(spark, tables_dir)),
+                                   out or work_path(spark, "identity_record_merge"), "json")
 
 
 def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,8 +108,7 @@ def user_profile_job(spark: SparkSession, tables_dir: str, out: str | None = Non
                      fmt: str = "json") -> DataFrame:
     """Whole profiling job: one record per user with its tags sorted, written as JSON lines."""
     from adlens.operators.profiles import nest_user_profiles
-    from adlens.session import materialize, work_path
-    from adlens.sinks.writers import write_profiles
-    profiles = materialize(nest_user_profiles(user_profiles(spark, tables_dir)))
-    write_profiles(profiles, out or work_path(spark, "user_profile_job"), fmt)
-    return profiles
+    from adlens.session import work_path
+    from adlens.sinks.writers import write_and_read_profiles
+    return write_and_read_profiles(nest_user_profiles(user_profiles(spark, tables_dir)),
+                                   out or work_path(spark, "user_profile_job"), fmt)
