@@ -35,16 +35,13 @@ class ComponentsDidNotConverge(RuntimeError):
     """Raised instead of returning partial labels."""
 
 
-def _distinct_pairs(edges: DataFrame, src: str, dst: str) -> DataFrame:
-    """Distinct (s, d) input pairs without NULL ends, self-loops kept."""
-    return (edges.select(F.col(src).alias("s"), F.col(dst).alias("d"))
-            .where(F.col("s").isNotNull() & F.col("d").isNotNull())
-            .distinct())
+def _oriented_with_loops(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """(a, b) with a >= b for every input pair without NULL ends, deduplicated.
 
-
-def _oriented(pairs: DataFrame) -> DataFrame:
-    """(a, b) with a > b for every non-loop pair, deduplicated."""
-    e = pairs.where(F.col("s") != F.col("d"))
+    Self-loops (a = b) stay: they carry vertices seen only alone.
+    """
+    e = edges.select(F.col(src).alias("s"), F.col(dst).alias("d")) \
+        .where(F.col("s").isNotNull() & F.col("d").isNotNull())
     return e.select(F.greatest("s", "d").alias("a"), F.least("s", "d").alias("b")).distinct()
 
 
@@ -85,8 +82,8 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     checkpoint_dir(edges.sparkSession)  # fail early without a shared folder
     # The input (often an explode over a large scan) is read once: both the
     # rounds and the final vertex list start from this copy.
-    pairs = _distinct_pairs(edges, src, dst).checkpoint()
-    e = _oriented(pairs)
+    pairs = _oriented_with_loops(edges, src, dst).checkpoint()
+    e = pairs.where(F.col("a") != F.col("b"))
     # A star forest is a fixed point of both steps, so testing after each
     # round (never before the first) only costs one extra round at most.
     for _ in range(max_rounds):
@@ -96,7 +93,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     else:
         raise ComponentsDidNotConverge(f"no convergence within {max_rounds} rounds")
 
-    ends = pairs.select(F.col("s").alias("id")).unionByName(pairs.select(F.col("d").alias("id")))
+    ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
     if vertices is not None:
         ends = ends.unionByName(vertices.select(F.col(vertex_id).alias("id")))
     all_ids = ends.where(F.col("id").isNotNull()).distinct()
