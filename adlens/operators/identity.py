@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.graph import connected_components
+from adlens.operators.joins import has_at_most
 from adlens.operators.tags import MERGED_FAMILIES, events_with_ids, tag_events
 from adlens.schema import ID_COLUMNS
 from adlens.sinks.writers import tag_map
@@ -36,21 +37,40 @@ def identity_edges(ad_log: DataFrame, exclude_ids: DataFrame | None = None) -> D
     return edges.distinct()
 
 
-def co_occurrence_stars(ad_log: DataFrame) -> DataFrame:
+# An exclusion list names a few placeholder values; it is inlined into the plan.
+MAX_EXCLUDED_IDS = 10_000
+
+
+def co_occurrence_stars(ad_log: DataFrame, exclude_ids: DataFrame | None = None) -> DataFrame:
     """(src, dst): each event's least ID linked to every ID of the event.
 
     Same components as :func:`identity_edges`, but every star is already
     centred on its least member, which saves the components rounds that
-    would otherwise move each star's centre there.
+    would otherwise move each star's centre there.  IDs in ``exclude_ids``
+    (column ``id``; known placeholders, at most 10,000) are taken out of each
+    event before its star is formed, so they link nothing and stay persons
+    of their own.
     """
     events = events_with_ids(ad_log)
-    return (events.select(F.array_min("ids").alias("src"), F.explode_outer("ids").alias("dst"))
-            .where(F.col("dst").isNotNull()))
+    ids = F.col("ids")
+    if exclude_ids is None:
+        return (events.select(F.array_min(ids).alias("src"), F.explode_outer(ids).alias("dst"))
+                .where(F.col("dst").isNotNull()))
+    values = exclude_ids.select("id").where(F.col("id").isNotNull()).distinct()
+    if not has_at_most(values, MAX_EXCLUDED_IDS):
+        raise ValueError(f"exclude_ids holds more than {MAX_EXCLUDED_IDS} IDs")
+    excluded = F.array(*[F.lit(r["id"]) for r in values.collect()]).cast("array<string>")
+    kept = F.array_except(ids, excluded)
+    stars = (events.select(F.array_min(kept).alias("src"), F.explode_outer(kept).alias("dst"))
+             .where(F.col("dst").isNotNull()))
+    lone = (events.select(F.explode_outer(F.array_intersect(ids, excluded)).alias("src"))
+            .where(F.col("src").isNotNull()).select("src", F.col("src").alias("dst")))
+    return stars.unionByName(lone)
 
 
-def identity_components(ad_log: DataFrame) -> DataFrame:
+def identity_components(ad_log: DataFrame, exclude_ids: DataFrame | None = None) -> DataFrame:
     """(id, person_id) for every distinct ID of any event."""
-    comps = connected_components(co_occurrence_stars(ad_log))
+    comps = connected_components(co_occurrence_stars(ad_log, exclude_ids))
     return comps.select("id", F.col("component").alias("person_id"))
 
 

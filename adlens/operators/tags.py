@@ -374,3 +374,80 @@ def join_districts(df: DataFrame, district_cells: DataFrame, cell_col: str = "ge
     d = district_cells.where(not_blank(F.col("business"))).select(
         F.col("geohash").alias(cell_col), "business")
     return df.join(d, cell_col, "left")
+
+
+# One function per tag family.  Each runs the shared single-scan tagger on
+# the family and keeps the tags of the one kind it names.
+
+def _kind(tags: DataFrame, prefix: str) -> DataFrame:
+    return tags.where(F.col("tag").startswith(prefix))
+
+
+def tag_slot_type(events: DataFrame) -> DataFrame:
+    """``LC`` + slot type when above 0, no padding."""
+    return _kind(tag_events(events, ["slot"]), "LC")
+
+
+def tag_slot_name(events: DataFrame) -> DataFrame:
+    """``LN`` + slot name when not blank."""
+    return _kind(tag_events(events, ["slot"]), "LN")
+
+
+def tag_channel(events: DataFrame) -> DataFrame:
+    """``CN`` + ad-platform provider id when above 0."""
+    return tag_events(events, ["channel"])
+
+
+def tag_app(events: DataFrame, app_dict: DataFrame, include_named: bool = False) -> DataFrame:
+    """``APP`` + dictionary name for events that logged no app name; with
+    ``include_named`` also ``APP`` + the logged name for the others."""
+    rules = []
+    if include_named:
+        rules.append(F.when(not_blank(F.col("appname")), F.array(F.struct(
+            F.concat(F.lit("APP"), F.col("appname")).alias("tag"), F.lit(1).alias("weight")))))
+    return tag_events(events, ["app"], app_dict=app_dict, custom_rules=rules)
+
+
+def tag_os(events: DataFrame) -> DataFrame:
+    """Operating system code of the client."""
+    return _kind(tag_events(events, ["device"]), "D0001")
+
+
+def tag_network(events: DataFrame) -> DataFrame:
+    """Network type code of the upper-cased network name."""
+    return _kind(tag_events(events, ["device"]), "D0002")
+
+
+def tag_carrier(events: DataFrame) -> DataFrame:
+    """Carrier code of the exact carrier name."""
+    return _kind(tag_events(events, ["device"]), "D0003")
+
+
+def tag_device_model(events: DataFrame) -> DataFrame:
+    """``DN`` + device model when not blank."""
+    return _kind(tag_events(events, ["device"]), "DN")
+
+
+def tag_region(events: DataFrame) -> DataFrame:
+    """``ZP`` + province and ``ZC`` + city when not blank."""
+    return tag_events(events, ["region"])
+
+
+def tag_keywords(events: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``K`` + each keyword of trimmed length 3..8 that is not exactly a stop word."""
+    return tag_events(events, ["keyword"], stop_words=stop_words)
+
+
+def tag_districts(events: DataFrame, district_cells: DataFrame) -> DataFrame:
+    """``BS`` + each district name of the event's geohash cell."""
+    return tag_events(events, ["district"], district_cells=district_cells)
+
+
+def tag_aliases(events: DataFrame) -> DataFrame:
+    """Every non-primary device ID of an event, weight 0."""
+    return tag_events(events, ["alias"])
+
+
+def tag_custom(events: DataFrame, rule: Column) -> DataFrame:
+    """Tags of a caller-defined family: ``rule`` gives ``array<struct<tag, weight>>`` per event."""
+    return tag_events(events, [], custom_rules=[rule])

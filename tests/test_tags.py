@@ -99,3 +99,33 @@ def test_daily_store_rerun_replaces_only_that_day(spark):
     assert rows[("IM:A1", "2026-03-07")].startswith("APPAlpha:1,BSMall:1,BSNorth:1,CN7:1,D00010001:2")
     assert rows[("MC:M1", "2026-03-07")] == "D00010002:1,D00020005:1,D00030004:1"
     assert daily_rows(prof, "2026-03-07").count() == 2
+
+
+def test_one_function_per_family(spark):
+    stop, apps, cells = dictionaries(spark)
+    log = typed_rows(spark, EVENTS)
+    def tags(df):
+        return sorted((r["user_id"], r["tag"], r["weight"]) for r in df.collect())
+    assert tags(TG.tag_slot_type(log)) == [("IM:A1", "LC2", 1)]
+    assert tags(TG.tag_slot_name(log)) == [("IM:A1", "LNbanner", 1)]
+    assert tags(TG.tag_os(log)) == [("IM:A1", "D00010001", 2), ("MC:M1", "D00010002", 1)]
+    assert tags(TG.tag_network(log)) == [("IM:A1", "D00020001", 1), ("IM:A1", "D00020005", 1), ("MC:M1", "D00020005", 1)]
+    assert tags(TG.tag_device_model(log)) == [("IM:A1", "DNX1", 1)]
+    assert tags(TG.tag_keywords(log, stop)) == [("IM:A1", "K the", 1), ("IM:A1", "Knews", 1)]
+    assert tags(TG.tag_districts(log, cells)) == [("IM:A1", "BSMall", 1), ("IM:A1", "BSNorth", 1)]
+    assert tags(TG.tag_aliases(log)) == [("IM:A1", "MC:M1", 0)]
+    named = typed_rows(spark, [dict(imei="x", appid="a1", appname="Named"), dict(imei="x", appid="a1", appname="")])
+    assert tags(TG.tag_app(named, apps)) == [("IM:X", "APPAlpha", 1)]
+    assert tags(TG.tag_app(named, apps, include_named=True)) == [("IM:X", "APPAlpha", 1), ("IM:X", "APPNamed", 1)]
+    rule = F.array(F.struct(F.lit("X").alias("tag"), F.lit(3).alias("weight")))
+    assert tags(TG.tag_custom(log, rule)) == [("IM:A1", "X", 6), ("MC:M1", "X", 3)]
+
+
+def test_placeholder_ids_can_be_excluded_from_linking(spark):
+    rows = [dict(imei="1", mac="00:00"), dict(imei="2", mac="00:00"), dict(imei="2", idfa="d")]
+    log = typed_rows(spark, rows)
+    linked = dict(map(tuple, I.identity_components(log).collect()))
+    assert set(linked.values()) == {"DF:D"}
+    placeholder = spark.createDataFrame([("MC:00:00",)], "id string")
+    apart = dict(map(tuple, I.identity_components(log, placeholder).collect()))
+    assert apart == {"IM:1": "IM:1", "IM:2": "DF:D", "DF:D": "DF:D", "MC:00:00": "MC:00:00"}
