@@ -72,8 +72,8 @@ def daily_batch_run(spark: SparkSession, tables_dir: str, day: str = "2026-03-07
     profiles = spark.read.parquet(os.path.join(out, "_profiles_long"))
     write_profiles(PR.nest_user_profiles(profiles), paths["user_profiles"], "json")
 
-    new_store = PR.update_daily_store(read_table(spark, tables_dir, "profile_store"), profiles, day)
-    new_store.write.partitionBy("day").parquet(paths["profile_store"])
+    PR.store_daily_profiles(paths["profile_store"], profiles, day,
+                            seed=read_table(spark, tables_dir, "profile_store"))
 
     readers = {
         "ad_log": lambda p: spark.read.parquet(p),

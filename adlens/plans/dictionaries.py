@@ -54,17 +54,16 @@ def profile_store_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_profile_store_update(spark: SparkSession, tables_dir: str, day: str = "2026-03-07",
                                out: str | None = None) -> DataFrame:
-    """Store today's profiles in the daily store, replacing reruns of that day.
+    """Store today's profiles in the day-partitioned store at ``out``.
 
-    The new store is written partitioned by day as a new snapshot; the input
-    store is never overwritten while the plan reads it.
+    Only ``day``'s partition is rewritten, so reruns replace that day's rows
+    of profiled users and leave every other day alone.  A store folder that
+    does not exist yet is first created from the input ``profile_store``
+    table.
     """
     profiles = tags_for(spark, tables_dir, ALL_FAMILIES)
-    store = read_table(spark, tables_dir, "profile_store")
-    new_store = PR.update_daily_store(store, profiles, day)
     target = out or work_path(spark, "profile_store")
-    new_store.write.mode("errorifexists").partitionBy("day").parquet(target)
-    return spark.read.parquet(target).select("user_id", "day", "tags")
+    return PR.store_daily_profiles(target, profiles, day, seed=read_table(spark, tables_dir, "profile_store"))
 
 
 def audience_segment(spark: SparkSession, tables_dir: str, tag: str = "D00020001",

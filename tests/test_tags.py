@@ -129,3 +129,19 @@ def test_placeholder_ids_can_be_excluded_from_linking(spark):
     placeholder = spark.createDataFrame([("MC:00:00",)], "id string")
     apart = dict(map(tuple, I.identity_components(log, placeholder).collect()))
     assert apart == {"IM:1": "IM:1", "IM:2": "DF:D", "DF:D": "DF:D", "MC:00:00": "MC:00:00"}
+
+
+def test_store_rerun_rewrites_only_its_day(spark, scratch_dir):
+    import os
+    from adlens.operators.profiles import store_daily_profiles
+    prof = profile(spark)
+    seed = spark.createDataFrame([("IM:A1", "2026-03-06", "old:1"), ("ZZ", "2026-03-07", "keep:1")],
+                                 "user_id string, day string, tags string").withColumn("day", F.col("day").cast("date"))
+    path = os.path.join(scratch_dir, "store")
+    first = sorted(map(tuple, store_daily_profiles(path, prof, "2026-03-07", seed).collect()))
+    untouched = os.listdir(os.path.join(path, "day=2026-03-06"))
+    again = sorted(map(tuple, store_daily_profiles(path, prof, "2026-03-07", seed).collect()))
+    assert first == again
+    assert os.listdir(os.path.join(path, "day=2026-03-06")) == untouched
+    days = {(u, str(d)) for u, d, _ in first}
+    assert days == {("IM:A1", "2026-03-06"), ("ZZ", "2026-03-07"), ("IM:A1", "2026-03-07"), ("MC:M1", "2026-03-07")}
