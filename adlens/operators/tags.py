@@ -14,12 +14,15 @@ district    ``BS`` + each business-district name of the event's geohash cell
 alias       every other device ID of the event, with weight 0
 ==========  ===============================================================
 
-Plan: one pruned scan builds, per event, an array of ``(kind, key, weight)``
-entries; tags that need a dictionary carry their lookup key (keyword token,
-app id, geohash cell) instead of the final tag.  One aggregation by
-``(user_id, kind, key)`` reduces the events map-side, and only the reduced
-rows meet the dictionaries.  Family prefixes never collide, so after the
-lookups every (user_id, tag) is unique.
+Plan: one pruned scan builds, per event, one string array: fixed slots for
+the single-valued families, then the keyword tokens, alias IDs and custom
+tags; an entry's position tells its kind after a single ``posexplode``.
+Tags that need a dictionary carry their lookup key (keyword token, app id,
+geohash cell) and meet the dictionary in a left join.  When every dictionary
+is proven small the joins are broadcast per event and one aggregation sums
+the weights; otherwise entries are first summed per user and only the
+reduced rows are shuffled to the dictionaries.  Family prefixes never
+collide, so every (user_id, tag) is one row.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from pyspark.sql import functions as F
 from adlens.functions.coords import with_cell
 from adlens.functions.ids import alias_ids, device_ids, has_device_id, primary_id
 from adlens.functions.text import is_blank, java_trim, not_blank, split_keep_inner, utf16_length
-from adlens.operators.joins import BROADCAST_MAX_ROWS, has_at_most
+from adlens.operators.joins import BROADCAST_MAX_ROWS, has_at_most, sized_broadcast
 from adlens.operators.parallelism import spread
 
 ALL_FAMILIES = ("slot", "channel", "app", "device", "region", "keyword", "district", "alias")
@@ -364,7 +367,6 @@ def tag_events(ad_log: DataFrame, families: Iterable[str] = ALL_FAMILIES,
 
 def remove_stopwords(tokens: DataFrame, stop_words: DataFrame, token_col: str = "token") -> DataFrame:
     """Rows whose token is not exactly a stop word (anti join, size-checked broadcast)."""
-    from adlens.operators.joins import sized_broadcast
     words = stop_words.select(F.col("word").alias(token_col)).distinct()
     return tokens.join(sized_broadcast(words, stop_words), token_col, "left_anti")
 
