@@ -25,3 +25,18 @@ def sized_broadcast(side: DataFrame, source: DataFrame | None = None,
     and Spark shuffles both sides of the join."""
     probe = source if source is not None else side
     return F.broadcast(side) if has_at_most(probe, max_rows) else side
+
+
+def all_at_most(dfs: list[DataFrame], max_rows: int) -> bool:
+    """True when every DataFrame in ``dfs`` has at most ``max_rows`` rows.
+
+    One Spark job counts the first ``max_rows + 1`` rows of each input.
+    """
+    if not dfs:
+        return True
+    probes = [df.limit(max_rows + 1).select(F.lit(i).alias("_probe")) for i, df in enumerate(dfs)]
+    union = probes[0]
+    for p in probes[1:]:
+        union = union.unionByName(p)
+    counts = {r["_probe"]: r["n"] for r in union.groupBy("_probe").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return all(counts.get(i, 0) <= max_rows for i in range(len(dfs)))

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from adlens.functions.coords import with_cell
 from adlens.functions.ids import alias_ids, device_ids, has_device_id, primary_id
 from adlens.functions.text import is_blank, java_trim, not_blank, split_keep_inner, utf16_length
-from adlens.operators.joins import BROADCAST_MAX_ROWS, has_at_most, sized_broadcast
+from adlens.operators.joins import BROADCAST_MAX_ROWS, all_at_most, sized_broadcast
 from adlens.operators.parallelism import spread
 
 ALL_FAMILIES = ("slot", "channel", "app", "device", "region", "keyword", "district", "alias")
@@ -355,7 +355,7 @@ def tag_events(ad_log: DataFrame, families: Iterable[str] = ALL_FAMILIES,
         "cell": district_cells if "district" in families else None,
     }
     sources = list(dictionary_sources) or [d for d in used.values() if d is not None]
-    small = all(has_at_most(d, BROADCAST_MAX_ROWS) for d in sources)
+    small = all_at_most(sources, BROADCAST_MAX_ROWS)
     if small:
         rows = event_entry_rows(ad_log, families, custom_rules)
     else:

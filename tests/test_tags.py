@@ -145,3 +145,20 @@ def test_store_rerun_rewrites_only_its_day(spark, scratch_dir):
     assert os.listdir(os.path.join(path, "day=2026-03-06")) == untouched
     days = {(u, str(d)) for u, d, _ in first}
     assert days == {("IM:A1", "2026-03-06"), ("ZZ", "2026-03-07"), ("IM:A1", "2026-03-07"), ("MC:M1", "2026-03-07")}
+
+
+def test_large_dictionary_plan_gives_the_same_profiles(spark, sf001, monkeypatch):
+    from adlens.plans.inputs import ad_log
+    from adlens.plans.tags import Dictionaries
+    from tests.frames import assert_same_rows, spark_rows
+    d = Dictionaries(spark, sf001)
+    log = ad_log(spark, sf001)
+
+    def run():
+        return spark_rows(TG.tag_events(log, TG.ALL_FAMILIES, d.stop_words, d.app_dict, d.district_cells,
+                                        dictionary_sources=d.sources()))
+    broadcast_plan = run()
+    monkeypatch.setattr(TG, "BROADCAST_MAX_ROWS", 10)
+    assert not TG.all_at_most(d.sources(), TG.BROADCAST_MAX_ROWS)
+    shuffle_plan = run()
+    assert_same_rows(shuffle_plan, broadcast_plan)
