@@ -91,14 +91,40 @@ def start_upserts(aggregated: DataFrame, out: str, checkpoint: str,
     return writer.start()
 
 
-def latest_state(spark: SparkSession, out: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Current totals: the newest version of each key in the upsert log."""
+def latest_state(spark: SparkSession, out: str, keys: list[str], values: list[str],
+                 base: str | None = None, base_batch: int | None = None) -> DataFrame:
+    """Current totals: the newest version of each key in the upsert log.
+
+    With a compacted ``base`` (see :func:`compact_upserts`) only the batches
+    after ``base_batch`` are read from the log; the ``batch`` partition
+    column prunes the older folders.
+    """
     log = spark.read.parquet(out)
+    if base is not None:
+        log = spark.read.parquet(base).unionByName(log.where(F.col(BATCH_COL) > F.lit(base_batch)))
     newest = log.groupBy(*[F.col(k) for k in keys]).agg(
         F.max_by(F.struct(*[F.col(v) for v in values]), BATCH_COL).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def compact_upserts(spark: SparkSession, out: str, keys: list[str], values: list[str], target: str,
+                    base: str | None = None, base_batch: int | None = None) -> int:
+    """Write the current totals to ``target`` as one batch folder; return its batch id.
+
+    Readers then pass ``base=target, base_batch=<returned id>`` to
+    :func:`latest_state` and read only newer batches of the log.  Nothing is
+    deleted: old batch folders stay until an operator removes them.
+    """
+    log = spark.read.parquet(out)
+    newest = log.agg(F.max(BATCH_COL)).first()[0]
+    if newest is None:
+        raise ValueError(f"empty upsert log: {out}")
+    state = latest_state(spark, out, keys, values, base, base_batch)
+    state = state.withColumn(BATCH_COL, F.lit(newest).cast("long"))
+    state.write.mode("errorifexists").partitionBy(BATCH_COL).parquet(target)
+    return int(newest)
+
+
 # Aggregations: typed stream -> (keys, values) -------------------------------------------------
 
 def region_counts(typed: DataFrame) -> tuple[DataFrame, list[str], list[str]]:

@@ -63,3 +63,22 @@ def test_streams_equal_their_batch_results(spark, sf0001, scratch_dir):
 
     apps = SP.streaming_app_funnel(spark, sf0001, state_dir=os.path.join(scratch_dir, "a"))
     assert_same_rows(spark_rows(apps), spark_rows(R.app_funnel(typed)))
+
+
+def test_compacted_state_reads_the_same(spark, sf0001, scratch_dir):
+    lines = spark.read.parquet(os.path.join(sf0001, "log_lines.parquet"))
+    files = sorted(r[0] for r in lines.select("source_file").distinct().collect())
+    incoming = os.path.join(scratch_dir, "incoming")
+    out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
+    keys, values = ["provincename", "cityname"], ["ct"]
+    stage_files(spark, sf0001, incoming, files[:2])
+    S.run_stream(spark, S.read_line_stream(spark, os.path.join(incoming, "*"), 1), S.region_counts, out, ckpt)
+    base = os.path.join(scratch_dir, "base")
+    mark = S.compact_upserts(spark, out, keys, values, base)
+    stage_files(spark, sf0001, incoming + "2", files[2:])
+    for i, name in enumerate(sorted(os.listdir(incoming + "2"))):
+        os.rename(os.path.join(incoming + "2", name), os.path.join(incoming, f"part={2 + i:04d}"))
+    full = S.run_stream(spark, S.read_line_stream(spark, os.path.join(incoming, "*"), 1), S.region_counts, out, ckpt)
+    compacted = S.latest_state(spark, out, keys, values, base=base, base_batch=mark)
+    assert_same_rows(spark_rows(compacted), spark_rows(full))
+    assert_same_rows(spark_rows(full), spark_rows(R.region_counts(ingest_lines(lines))))
