@@ -56,10 +56,10 @@ def shingles(s: TextSlice, words: int) -> tuple[np.ndarray, np.ndarray]:
         if b - a >= words:
             sets.append(np.unique(joined[a:b - words + 1]))
         elif b > a:
-            whole = np.uint64(b - a)
-            for word in h[a:b]:
-                whole = mix(np.array([whole + word]))[0]
-            sets.append(np.array([whole]))
+            whole = np.array([b - a], np.uint64)
+            for i in range(a, b):
+                whole = mix(whole + h[i:i + 1])
+            sets.append(whole)
         else:
             sets.append(h[:0])
     return np.concatenate(sets), np.cumsum([0, *map(len, sets)])
