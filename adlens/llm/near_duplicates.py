@@ -99,13 +99,14 @@ def _describe(words: int):
 
 
 def _full_sets(words: int):
+    """Tasks that turn (doc, partners, compared, text) into full shingle sets."""
     def run(batches):
         for batch in batches:
             at = 0
-            for s in slices(batch.column(1)):
+            for s in slices(batch.column(3)):
                 values, ends = shingles(s, words)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, s.rows), _lists(ends, values)],
-                                                 names=["doc", "shingles"])
+                yield pa.RecordBatch.from_arrays([*(c.slice(at, s.rows) for c in batch.columns[:3]), _lists(ends, values)],
+                                                 names=["doc", "partners", "compared", "shingles"])
                 at += s.rows
     return run
 
@@ -129,14 +130,30 @@ def _similar_sizes(a: str, b: str, percent: int) -> F.Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    left = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
-    right = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
+def _agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose signatures agree in enough coordinates."""
+    of = lambda name: classes.select(F.col("doc").alias(name), F.col("posts").alias(f"posts_{name}"))
+    return (pairs.join(of("a"), "a").join(of("b"), "b")
+            .where(F.size(F.array_intersect("posts_a", "posts_b")) >= MATCHES).select("a", "b"))
+
+
+def _confirmed(pairs: DataFrame, source: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough.
+
+    Only texts that are in a pair are looked at; b's set travels to a's.
+    """
+    roles = materialize(pairs.select(F.col("b").alias("doc"), F.col("a").alias("partner"))
+                   .unionByName(pairs.select(F.col("a").alias("doc"), F.lit(None).cast(pairs.schema["a"].dataType).alias("partner")))
+                   .groupBy("doc").agg(F.collect_set("partner").alias("partners"),
+                                       (F.count(F.lit(1)) > F.count("partner")).alias("compared")))
+    kind = source.schema["doc"].dataType.simpleString()
+    sets = source.join(roles, "doc").select("doc", "partners", "compared", "text").mapInArrow(
+        _full_sets(words), f"doc {kind}, partners array<{kind}>, compared boolean, shingles array<long>")
+    left = sets.where("compared").select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
+    right = sets.select(F.explode("partners").alias("a"), F.col("doc").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(left, "a").join(right, "b")
-            .where(100 * both >= percent * (F.size("left") + F.size("right") - both))
-            .select("a", "b"))
+    return (right.join(left, "a").where(100 * both >= percent * (F.size("left") + F.size("right") - both))
+            .select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -153,44 +170,46 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     kind = source.schema["doc"].dataType.simpleString()
     described = materialize(source.mapInArrow(_describe(shingle_words), f"doc {kind}, n long, set_key long, posts array<long>"))
     linkable = described.where("n > 0 and doc is not null")
-    classes = linkable.groupBy("set_key").agg(F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("posts").alias("posts"))
+    classes = materialize(linkable.groupBy("set_key").agg(
+        F.min("doc").alias("doc"), F.first("n").alias("n"), F.first("posts").alias("posts")))
     copies = linkable.join(classes.select("set_key", F.col("doc").alias("a")), "set_key") \
         .where("a <> doc").select("a", F.col("doc").alias("b"))
 
     postings = materialize(_prefix_postings(classes))
-    wanted = postings.select("doc").distinct()
-    sets = materialize(source.join(wanted, "doc", "left_semi").mapInArrow(_full_sets(shingle_words), f"doc {kind}, shingles array<long>"))
-
     first = materialize(postings.groupBy("post").agg(F.min(F.struct("doc", "n")).alias("first")))
     stars = (postings.join(first, "post").where(F.col("doc") != F.col("first.doc"))
              .where(_similar_sizes("n", "first.n", percent))
              .select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct())
-    links = materialize(copies.unionByName(_confirmed(stars, sets, percent)))
+    links = materialize(copies.unionByName(_confirmed(_agreeing(stars, classes), source, shingle_words, percent)))
     components = materialize(connected_components(links, src="a", dst="b"))
 
-    rest = materialize(_pairs_across(postings, first, components, percent))
-    more = materialize(_confirmed(rest, sets, percent))
-    if not more.isEmpty():
-        components = connected_components(links.unionByName(more), src="a", dst="b")
+    rest = materialize(_pairs_across(postings, first, components, classes, percent))
+    if not rest.isEmpty():
+        more = materialize(_confirmed(rest, source, shingle_words, percent))
+        if not more.isEmpty():
+            components = connected_components(links.unionByName(more), src="a", dst="b")
     component = F.coalesce("component", "doc")
     return (described.join(components.withColumnRenamed("id", "doc"), "doc", "left")
             .select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), component.alias("component_id"),
                     F.coalesce(F.col("doc") == component, F.lit(True)).alias("kept")))
 
 
-def _pairs_across(postings: DataFrame, first: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a list but no component, without those compared with
-    the list's first document."""
+def _pairs_across(postings: DataFrame, first: DataFrame, components: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose signatures agree and that share a list but no component,
+    without those compared with the list's first document."""
     placed = postings.join(components.withColumnRenamed("id", "doc"), "doc", "left") \
         .withColumn("component", F.coalesce("component", "doc"))
     open_lists = placed.groupBy("post").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                             F.count(F.lit(1)).alias("size")).where("low <> high and size > 2")
-    members = materialize(placed.join(open_lists.select("post"), "post")
-                          .join(first, "post").where(F.col("doc") != F.col("first.doc")).select("post", "doc", "n", "component"))
+    members = placed.join(open_lists.select("post"), "post").join(first, "post").where(F.col("doc") != F.col("first.doc"))
+    prefixes = members.groupBy("doc").agg(F.collect_set("post").alias("prefix")).join(classes.select("doc", "posts"), "doc")
+    members = materialize(members.select("post", "doc", "n", "component").join(prefixes, "doc"))
     a, b = members.alias("a"), members.alias("b")
+    agree = F.size(F.array_intersect("a.posts", "b.posts")) >= MATCHES
+    once = F.array_min(F.array_intersect("a.prefix", "b.prefix")) == F.col("a.post")
     return (a.join(b, (F.col("a.post") == F.col("b.post")) & (F.col("a.component") != F.col("b.component"))
-                   & (F.col("a.doc") < F.col("b.doc")) & _similar_sizes("a.n", "b.n", percent))
-            .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct())
+                   & (F.col("a.doc") < F.col("b.doc")) & _similar_sizes("a.n", "b.n", percent) & agree & once)
+            .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")))
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
