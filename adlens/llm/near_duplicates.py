@@ -12,10 +12,12 @@ are joined first, and one of each class goes on:
    prefix), so the long lists of common phrases are skipped.  At similarity
    0.8, fewer than 1 in 10,000 pairs agree less often.
 3. In every list each document is compared with the list's first one, so a
-   group of near copies costs one comparison for each copy.  Then only
-   documents that share a list but are still in different components are
-   compared with each other.
-4. Every link is confirmed on the full shingle sets.
+   group of near copies costs one comparison for each copy.
+4. Documents that are somewhat alike but still apart form regions.  In each
+   region the documents outside its largest component are compared with all
+   others, in blocks of bounded size.  Pairs that share a list but no region
+   are compared one by one.
+5. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 COORDINATES = 32
 MATCHES = 16
+BLOCK_DOCUMENTS = 1000
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(101, COORDINATES + 101, dtype=np.uint64))
@@ -99,18 +102,24 @@ def _describe(words: int):
 
 
 def _full_sets(words: int):
-    """Tasks that turn (doc, partners, compared, text) into full shingle sets."""
+    """Tasks that replace the text, in the last column, by its full set."""
     def run(batches):
         for batch in batches:
             at = 0
-            for s in slices(batch.column(3)):
+            for s in slices(batch.column(batch.num_columns - 1)):
                 values, ends = shingles(s, words)
-                yield pa.RecordBatch.from_arrays([*(c.slice(at, s.rows) for c in batch.columns[:3]), _lists(ends, values)],
-                                                 names=["doc", "partners", "compared", "shingles"])
+                yield pa.RecordBatch.from_arrays([*(c.slice(at, s.rows) for c in batch.columns[:-1]), _lists(ends, values)],
+                                                 names=[*batch.schema.names[:-1], "shingles"])
                 at += s.rows
     return run
 
 
+def _with_sets(wanted: DataFrame, source: DataFrame, words: int) -> DataFrame:
+    """``wanted`` with each document's full set in the column ``shingles``."""
+    rows = source.join(wanted, "doc").select(*wanted.columns, "text")
+    return rows.mapInArrow(_full_sets(words), wanted.withColumn("shingles", F.lit(None).cast("array<long>")).schema)
+
+
 def _prefix_postings(classes: DataFrame) -> DataFrame:
     """(post, doc, n): the postings in which documents with enough agreeing
     coordinates must meet."""
@@ -146,9 +155,7 @@ def _confirmed(pairs: DataFrame, source: DataFrame, words: int, percent: int) ->
                    .unionByName(pairs.select(F.col("a").alias("doc"), F.lit(None).cast(pairs.schema["a"].dataType).alias("partner")))
                    .groupBy("doc").agg(F.collect_set("partner").alias("partners"),
                                        (F.count(F.lit(1)) > F.count("partner")).alias("compared")))
-    kind = source.schema["doc"].dataType.simpleString()
-    sets = source.join(roles, "doc").select("doc", "partners", "compared", "text").mapInArrow(
-        _full_sets(words), f"doc {kind}, partners array<{kind}>, compared boolean, shingles array<long>")
+    sets = _with_sets(roles, source, words)
     left = sets.where("compared").select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.explode("partners").alias("a"), F.col("doc").alias("b"), F.col("shingles").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
@@ -156,6 +163,60 @@ def _confirmed(pairs: DataFrame, source: DataFrame, words: int, percent: int) ->
             .select("a", "b").distinct())
 
 
+def _join_components(percent: int):
+    """Tasks that compare the asking documents of a block with all others.  Of
+    the links found, those that join two components are returned."""
+    def run(table: pa.Table) -> pa.Table:
+        docs, component = table["doc"].to_pylist(), table["component"].to_pylist()
+        asks = table["asks"].to_numpy()
+        sets = table["shingles"].combine_chunks()
+        values, ends = sets.flatten().to_numpy(), np.r_[0, np.cumsum(sets.value_lengths().to_numpy())]
+        size, owner = np.diff(ends), np.repeat(np.arange(len(docs)), np.diff(ends))
+        order = np.argsort(values)
+        values, owner, own = values[order], owner[order], values
+        parent = {c: c for c in component}
+
+        def root(c):
+            while parent[c] != c:
+                parent[c] = c = parent[parent[c]]
+            return c
+        links = []
+        for x in np.flatnonzero(asks):
+            mine = own[ends[x]:ends[x + 1]]
+            low, count = np.searchsorted(values, mine), np.searchsorted(values, mine, "right")
+            count -= low
+            places = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+            both = np.bincount(owner[places], minlength=len(docs))
+            for y in np.flatnonzero(100 * both >= percent * (size + size[x] - both)):
+                a, b = root(component[x]), root(component[y])
+                if a != b:
+                    parent[a] = b
+                    links.append((docs[x], docs[y]))
+        kind = table.schema.field("doc").type
+        return pa.table({"a": pa.array([a for a, _ in links], kind), "b": pa.array([b for _, b in links], kind)})
+    return run
+
+
+def _links_in_regions(regions: DataFrame, source: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that join components within each region (doc, component,
+    region)."""
+    whole = materialize(regions.groupBy("region").agg(F.mode("component").alias("largest"), F.count(F.lit(1)).alias("size"),
+                                                      F.min("component").alias("low"), F.max("component").alias("high"))
+                        .where("low <> high"))
+    parts = F.ceil(F.col("size") / BLOCK_DOCUMENTS).cast("int")
+    wanted = materialize(regions.join(whole, "region").select(
+        "doc", "component", "region", (F.col("component") != F.col("largest")).alias("asks"), parts.alias("parts")))
+    sets = _with_sets(wanted, source, words)
+    own, all_parts = F.pmod(F.xxhash64("doc"), "parts").cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
+    # Part i of those that ask meets part j of the region; in block (i, i) they are the same rows.
+    asking = sets.where("asks").withColumn("i", own).withColumn("j", F.explode(all_parts))
+    asked = sets.withColumn("j", own).withColumn("i", F.explode(all_parts)).where(~F.col("asks") | (F.col("i") != own)).withColumn("asks", F.lit(False))
+    columns = ("region", "i", "j", "doc", "component", "asks", "shingles")
+    kind = source.schema["doc"].dataType.simpleString()
+    return asking.select(*columns).unionByName(asked.select(*columns)).groupBy("region", "i", "j") \
+        .applyInArrow(_join_components(percent), f"a {kind}, b {kind}")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One row for each row of ``docs``: its id, ``n_shingles``,
@@ -180,34 +241,43 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     stars = (postings.join(first, "post").where(F.col("doc") != F.col("first.doc"))
              .where(_similar_sizes("n", "first.n", percent))
              .select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct())
-    links = materialize(copies.unionByName(_confirmed(_agreeing(stars, classes), source, shingle_words, percent)))
+    alike = materialize(_agreeing(stars, classes))
+    links = materialize(copies.unionByName(_confirmed(alike, source, shingle_words, percent)))
     components = materialize(connected_components(links, src="a", dst="b"))
 
-    rest = materialize(_pairs_across(postings, first, components, classes, percent))
+    regions = connected_components(alike, src="a", dst="b").select(F.col("id").alias("doc"), F.col("component").alias("region"))
+    regions = materialize(regions.join(components.withColumnRenamed("id", "doc"), "doc", "left")
+                          .select("doc", "region", F.coalesce("component", "doc").alias("component")))
+    more = _links_in_regions(regions, source, shingle_words, percent)
+    rest = materialize(_pairs_across(postings, first, components, regions, classes, percent))
     if not rest.isEmpty():
-        more = materialize(_confirmed(rest, source, shingle_words, percent))
-        if not more.isEmpty():
-            components = connected_components(links.unionByName(more), src="a", dst="b")
+        more = more.unionByName(_confirmed(rest, source, shingle_words, percent))
+    more = materialize(more)
+    if not more.isEmpty():
+        components = connected_components(links.unionByName(more), src="a", dst="b")
     component = F.coalesce("component", "doc")
     return (described.join(components.withColumnRenamed("id", "doc"), "doc", "left")
             .select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), component.alias("component_id"),
                     F.coalesce(F.col("doc") == component, F.lit(True)).alias("kept")))
 
 
-def _pairs_across(postings: DataFrame, first: DataFrame, components: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose signatures agree and that share a list but no component,
-    without those compared with the list's first document."""
+def _pairs_across(postings: DataFrame, first: DataFrame, components: DataFrame, regions: DataFrame,
+                  classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose signatures agree and that share a list but neither a component
+    nor a region, without those compared with the list's first document."""
     placed = postings.join(components.withColumnRenamed("id", "doc"), "doc", "left") \
-        .withColumn("component", F.coalesce("component", "doc"))
+        .withColumn("component", F.coalesce("component", "doc")) \
+        .join(regions.select("doc", "region"), "doc", "left").withColumn("region", F.coalesce("region", "doc"))
     open_lists = placed.groupBy("post").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                             F.count(F.lit(1)).alias("size")).where("low <> high and size > 2")
     members = placed.join(open_lists.select("post"), "post").join(first, "post").where(F.col("doc") != F.col("first.doc"))
     prefixes = members.groupBy("doc").agg(F.collect_set("post").alias("prefix")).join(classes.select("doc", "posts"), "doc")
-    members = materialize(members.select("post", "doc", "n", "component").join(prefixes, "doc"))
+    members = materialize(members.select("post", "doc", "n", "component", "region").join(prefixes, "doc"))
     a, b = members.alias("a"), members.alias("b")
     agree = F.size(F.array_intersect("a.posts", "b.posts")) >= MATCHES
     once = F.array_min(F.array_intersect("a.prefix", "b.prefix")) == F.col("a.post")
     return (a.join(b, (F.col("a.post") == F.col("b.post")) & (F.col("a.component") != F.col("b.component"))
+                   & (F.col("a.region") != F.col("b.region"))
                    & (F.col("a.doc") < F.col("b.doc")) & _similar_sizes("a.n", "b.n", percent) & agree & once)
             .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")))
 

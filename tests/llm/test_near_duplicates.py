@@ -52,6 +52,20 @@ def test_equals_all_pairs(spark, seed, words):
     assert sorted(map(tuple, got.collect())) == expected(docs, words)
 
 
+def test_large_loose_group(spark, monkeypatch):
+    """Copies that differ from the first and often only resemble a few others."""
+    monkeypatch.setattr("adlens.llm.near_duplicates.BLOCK_DOCUMENTS", 20)
+    r = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    docs = []
+    for i in range(150):
+        copy = [w if r.random() > r.choice([0.02, 0.06, 0.09]) else f"x{r.randrange(10**6)}" for w in base]
+        docs.append((i, " ".join(copy)))
+    got = near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"), shingle_words=2)
+    want = expected(docs, 2)
+    assert sorted(map(tuple, got.collect())) == want and 5 < len({c for _, _, c, _ in want}) < 140
+
+
 def test_job_on_tables(spark, sf001):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(os.path.join(sf001, "documents.parquet")).collect()]
     want = expected(docs, 2)
