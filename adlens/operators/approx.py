@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 
 from adlens.operators.reports import key
 from adlens.operators.tags import events_with_ids, keyword_tokens
-from adlens.operators.joins import sized_broadcast
 
-DISTINCT_RSD = 0.01
+DISTINCT_LOG_BINS = 14  # 2**14 bins: under 1 % error; small groups stay exact and small
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_users(ad_log: DataFrame, keys: list[str], rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_users(ad_log: DataFrame, keys: list[str], log_bins: int = DISTINCT_LOG_BINS) -> DataFrame:
     events = events_with_ids(ad_log)
     return events.groupBy(*[key(k) for k in keys]).agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_bins)).alias("users"))
 
 
 def approx_bid_price_quantiles(ad_log: DataFrame, quantiles=(0.5, 0.9, 0.99),
@@ -41,7 +40,7 @@ def approx_bid_price_quantiles(ad_log: DataFrame, quantiles=(0.5, 0.9, 0.99),
 def top_keywords(ad_log: DataFrame, stop_words: DataFrame, k: int = 20) -> DataFrame:
     """(token, events): the ``k`` most frequent qualifying keywords, once per event."""
     tokens = ad_log.select(F.explode_outer(keyword_tokens()).alias("token")).where(F.col("token").isNotNull())
-    words = sized_broadcast(stop_words.select(F.col("word").alias("token")).distinct(), stop_words)
+    words = stop_words.select(F.col("word").alias("token"))
     counts = (tokens.join(words, "token", "left_anti")
               .groupBy("token").agg(F.count(F.lit(1)).alias("events")))
     return counts.orderBy(F.desc("events"), F.asc("token")).limit(k)

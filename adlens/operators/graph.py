@@ -13,12 +13,16 @@ SoCC 2014).  Edges are kept as ``(a, b)`` with ``a > b``:
 
 Both steps are one ``groupBy(...).min`` plus one join, so a hub vertex with a
 third of all edges never gathers its neighbour list in one task: ``min`` is
-combined map-side and adaptive execution splits the skewed join partition.
+combined map-side, and the minima are written out before they are joined,
+because adaptive execution splits a skewed join only if neither side is an
+aggregate.
 The graph converges to stars whose centres are the component minima, which
 is checked exactly each round (every node has at most one parent and no
 parent has one).  Rounds are O(log² n) in theory and few in practice; each
 round's edges are checkpointed to the session's shared checkpoint folder,
-which keeps the plan small and survives executor loss.
+which keeps the plan small and survives executor loss.  With
+``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark deletes a round's
+files once nothing refers to them.
 """
 
 from __future__ import annotations
@@ -26,14 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.session import checkpoint_dir
-
-DEFAULT_MAX_ROUNDS = 200
-
-
-class ComponentsDidNotConverge(RuntimeError):
-    """Raised instead of returning partial labels."""
-
+from adlens.session import checkpoint_dir, materialize
 
 def _oriented_with_loops(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(a, b) with a >= b for every input pair without NULL ends, deduplicated.
@@ -46,14 +43,14 @@ def _oriented_with_loops(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    mins = e.groupBy("a").agg(F.min("b").alias("m")).withColumnRenamed("a", "u")
+    mins = materialize(e.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m")))
     # Duplicates are left for the small-star step, which removes them.
     return (e.join(mins, e["b"] == mins["u"], "left")
             .select(F.col("a"), F.coalesce(F.col("m"), F.col("b")).alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
-    mins = e.groupBy("a").agg(F.min("b").alias("m"))
+    mins = materialize(e.groupBy("a").agg(F.min("b").alias("m")))
     relinked = (e.join(mins, "a")
                 .where(F.col("b") != F.col("m"))
                 .select(F.col("b").alias("a"), F.col("m").alias("b")))
@@ -69,15 +66,14 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         src: str = "src", dst: str = "dst", vertex_id: str = "id",
-                         max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+                         src: str = "src", dst: str = "dst", vertex_id: str = "id") -> DataFrame:
     """(id, component): every vertex labelled with the least vertex of its component.
 
     Edges are undirected; repeats and self-loops change nothing.  Vertices
     are the given ``vertices`` plus every edge endpoint; a vertex without
     other links labels itself.  Works for any orderable id type (strings
-    compare in binary order).  Raises :class:`ComponentsDidNotConverge`
-    after ``max_rounds`` rather than return partial labels.
+    compare in binary order).  Every round brings vertices nearer to the least
+    one of their component, so the rounds end.
     """
     checkpoint_dir(edges.sparkSession)  # fail early without a shared folder
     # The input (often an explode over a large scan) is read once: both the
@@ -86,12 +82,10 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     e = pairs.where(F.col("a") != F.col("b"))
     # A star forest is a fixed point of both steps, so testing after each
     # round (never before the first) only costs one extra round at most.
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+    while True:
+        e = materialize(_small_star(materialize(_large_star(e))))
         if _is_star_forest(e):
             break
-    else:
-        raise ComponentsDidNotConverge(f"no convergence within {max_rounds} rounds")
 
     ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
     if vertices is not None:

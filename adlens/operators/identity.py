@@ -9,36 +9,36 @@ IDs never merge by accident.  Placeholder values shared by unrelated devices
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.operators.graph import connected_components
-from adlens.operators.joins import has_at_most
 from adlens.operators.tags import MERGED_FAMILIES, events_with_ids, tag_events
 from adlens.schema import ID_COLUMNS
+from adlens.session import materialize
 from adlens.sinks.writers import tag_map
 
 
+def _id_sets(ad_log: DataFrame, exclude_ids: DataFrame | None) -> DataFrame:
+    """(ids): the distinct ID lists of events, without ``exclude_ids`` (column
+    ``id``).  The first ID left is the event's primary one."""
+    sets = events_with_ids(ad_log).select("ids").distinct()
+    if exclude_ids is None:
+        return sets
+    kept = (sets.select("ids", F.posexplode("ids").alias("place", "id"))
+            .join(exclude_ids.select("id"), "id", "left_anti"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "id")))
+    return kept.groupBy("ids").agg(in_order.alias("kept")).select(F.col("kept.id").alias("ids"))
+
+
 def identity_edges(ad_log: DataFrame, exclude_ids: DataFrame | None = None) -> DataFrame:
     """(src, dst): each event links its primary ID to every ID it carries, itself included.
 
-    The self-link keeps an ID seen alone in the graph.  ``exclude_ids``
-    (column ``id``) optionally removes known placeholder values first.
+    The self-link keeps an ID seen alone in the graph.  IDs in ``exclude_ids``
+    (column ``id``; known placeholders) are taken out of each event first.
     """
-    events = events_with_ids(ad_log)
-    edges = (events.select(F.col("user_id").alias("src"), F.explode_outer("ids").alias("dst"))
-             .where(F.col("dst").isNotNull()))
-    if exclude_ids is not None:
-        ex = exclude_ids.select(F.col("id").alias("_x"))
-        edges = edges.join(ex, edges["src"] == ex["_x"], "left_anti")
-        edges = edges.join(ex, edges["dst"] == ex["_x"], "left_anti")
-    return edges.distinct()
-
-
-# An exclusion list names a few placeholder values; it is inlined into the plan.
-MAX_EXCLUDED_IDS = 10_000
+    return (_id_sets(ad_log, exclude_ids).select(F.get("ids", 0).alias("src"), F.explode_outer("ids").alias("dst"))
+            .where(F.col("dst").isNotNull()).distinct())
 
 
 def co_occurrence_stars(ad_log: DataFrame, exclude_ids: DataFrame | None = None) -> DataFrame:
@@ -47,25 +47,15 @@ def co_occurrence_stars(ad_log: DataFrame, exclude_ids: DataFrame | None = None)
     Same components as :func:`identity_edges`, but every star is already
     centred on its least member, which saves the components rounds that
     would otherwise move each star's centre there.  IDs in ``exclude_ids``
-    (column ``id``; known placeholders, at most 10,000) are taken out of each
-    event before its star is formed, so they link nothing and stay persons
-    of their own.
+    link nothing and stay persons of their own.
     """
-    events = events_with_ids(ad_log)
-    ids = F.col("ids")
+    star = lambda sets: (sets.select(F.array_min("ids").alias("src"), F.explode_outer("ids").alias("dst"))
+                         .where(F.col("dst").isNotNull()))
     if exclude_ids is None:
-        return (events.select(F.array_min(ids).alias("src"), F.explode_outer(ids).alias("dst"))
-                .where(F.col("dst").isNotNull()))
-    values = exclude_ids.select("id").where(F.col("id").isNotNull()).distinct()
-    if not has_at_most(values, MAX_EXCLUDED_IDS):
-        raise ValueError(f"exclude_ids holds more than {MAX_EXCLUDED_IDS} IDs")
-    excluded = F.array(*[F.lit(r["id"]) for r in values.collect()]).cast("array<string>")
-    kept = F.array_except(ids, excluded)
-    stars = (events.select(F.array_min(kept).alias("src"), F.explode_outer(kept).alias("dst"))
-             .where(F.col("dst").isNotNull()))
-    lone = (events.select(F.explode_outer(F.array_intersect(ids, excluded)).alias("src"))
-            .where(F.col("src").isNotNull()).select("src", F.col("src").alias("dst")))
-    return stars.unionByName(lone)
+        return star(_id_sets(ad_log, None))
+    lone = (events_with_ids(ad_log).select(F.explode_outer("ids").alias("id")).distinct()
+            .join(exclude_ids.select("id"), "id", "left_semi"))
+    return star(_id_sets(ad_log, exclude_ids)).unionByName(lone.select(F.col("id").alias("src"), F.col("id").alias("dst")))
 
 
 def identity_components(ad_log: DataFrame, exclude_ids: DataFrame | None = None) -> DataFrame:
@@ -88,13 +78,11 @@ def person_tags(user_tags: DataFrame, persons: DataFrame) -> DataFrame:
 
 def person_profiles(ad_log: DataFrame, stop_words: DataFrame, app_dict: DataFrame,
                     district_cells: DataFrame | None = None,
-                    persons: DataFrame | None = None,
-                    dictionary_sources: Iterable[DataFrame] = ()) -> DataFrame:
+                    persons: DataFrame | None = None) -> DataFrame:
     """Tags of the merged families summed per person; district tags when
     ``district_cells`` is given.  No alias tags."""
     families = MERGED_FAMILIES + (("district",) if district_cells is not None else ())
-    user_tags = tag_events(ad_log, families, stop_words, app_dict, district_cells,
-                           dictionary_sources=dictionary_sources)
+    user_tags = tag_events(ad_log, families, stop_words, app_dict, district_cells)
     persons = persons if persons is not None else identity_components(ad_log)
     return person_tags(user_tags, persons)
 
@@ -123,7 +111,7 @@ def hub_ids(ad_log: DataFrame, min_neighbours: int = 30) -> DataFrame:
     an event holds at most fifteen IDs, so the co-occurring pairs of one set
     are bounded, and every count is a distributed aggregation.
     """
-    sets = events_with_ids(ad_log).groupBy("ids").agg(F.count(F.lit(1)).alias("n"))
+    sets = materialize(events_with_ids(ad_log).groupBy("ids").agg(F.count(F.lit(1)).alias("n")))
     rows = sets.select(F.explode("ids").alias("id"), F.get("ids", 0).alias("user_id"), "ids", "n")
     neighbours = (rows.select("id", F.explode(F.array_remove("ids", F.col("id"))).alias("other"))
                   .distinct()
@@ -137,7 +125,7 @@ def hub_ids(ad_log: DataFrame, min_neighbours: int = 30) -> DataFrame:
 def primary_id_counts(ad_log: DataFrame) -> DataFrame:
     """(user_id, events, alias_ids): events per primary ID and its distinct other IDs."""
     events = events_with_ids(ad_log)
-    sets = events.groupBy("user_id", "ids").agg(F.count(F.lit(1)).alias("n"))
+    sets = materialize(events.groupBy("user_id", "ids").agg(F.count(F.lit(1)).alias("n")))
     counts = sets.groupBy("user_id").agg(F.sum("n").cast("bigint").alias("events"))
     aliases = (sets.select("user_id", F.explode(F.slice("ids", 2, len(ID_COLUMNS))).alias("alias"))
                .groupBy("user_id").agg(F.count_distinct("alias").alias("alias_ids")))

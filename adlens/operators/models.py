@@ -11,21 +11,33 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer, OneHotEncoder, StandardScaler, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.operators.joins import sized_broadcast
+from adlens.session import materialize
+
+
+MAX_CODE = 16
+CLUSTER_TERMS = 1 << 15  # width of the vectors that tags are hashed into
 
 
 def _n(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0)).cast("double")
 
 
+def _code(name: str) -> Column:
+    """A small category code; any other number shares one slot."""
+    code = F.coalesce(F.col(name), F.lit(0))
+    return F.when(code.between(0, MAX_CODE - 1), code).otherwise(MAX_CODE)
+
+
 def bid_features(bids: DataFrame) -> DataFrame:
     bid, floor = _n("bidprice"), _n("bidfloor")
     margin = bid - floor
@@ -37,8 +49,8 @@ def bid_features(bids: DataFrame) -> DataFrame:
         F.least(margin, F.lit(0.0)).alias("f_margin_neg"),
         bid.alias("f_bid"),
         floor.alias("f_floor"),
-        F.coalesce(F.col("adspacetype"), F.lit(0)).alias("f_slot"),
-        F.coalesce(F.col("client"), F.lit(0)).alias("f_client"),
+        _code("adspacetype").alias("f_slot"),
+        _code("client").alias("f_client"),
         _n("requestmode").alias("f_mode"),
         _n("processnode").alias("f_node"),
     )
@@ -76,50 +88,42 @@ def _unit_profiles(profiles: DataFrame, exclude_tags: list[str]) -> DataFrame:
     return p.join(norms, "user_id").select("user_id", "tag", (w / F.col("_norm")).alias("x"))
 
 
-def lookalike(profiles: DataFrame, seed_users: DataFrame, k: int = 1000,
-              exclude_tags: list[str] | None = None) -> DataFrame:
-    """(user_id, score, rank): the ``k`` non-seed users most similar to the seed.
+def lookalike(profiles: DataFrame, seed_users: DataFrame, exclude_tags: list[str] | None = None) -> DataFrame:
+    """(user_id, score): every non-seed user's similarity to the seed audience.
 
     Profiles are log-weighted and L2-normalised; the seed centroid is the
-    mean seed vector, so the score is the cosine similarity to it.  The
-    centroid has one row per tag and is broadcast only when proven small.
-    Selecting the top ``k`` is Spark's distributed take-ordered.
+    mean seed vector, so the score is the cosine similarity to it, 0 for
+    users who share no tag with the seed.  Without seed users all score 0.
     """
-    unit = _unit_profiles(profiles, exclude_tags or [])
-    seeds = seed_users.select("user_id").distinct()
-    n_seed = seeds.count()
-    if n_seed == 0:
-        return profiles.sparkSession.createDataFrame([], "user_id string, score double, rank int")
-    centroid = (unit.join(seeds, "user_id").groupBy("tag").agg((F.sum("x") / F.lit(n_seed)).alias("c")))
+    unit = materialize(_unit_profiles(profiles, exclude_tags or []))
+    seeds = materialize(seed_users.select("user_id").distinct())
+    centroid = materialize(unit.join(seeds, "user_id").groupBy("tag").agg(F.sum("x").alias("c")))
     c_norm = centroid.agg(F.sqrt(F.sum(F.col("c") * F.col("c"))).alias("n")).first()["n"] or 1.0
-    candidates = unit.join(seeds, "user_id", "left_anti")
-    scores = (candidates.join(sized_broadcast(centroid), "tag")
-              .groupBy("user_id").agg((F.sum(F.col("x") * F.col("c")) / F.lit(c_norm)).alias("score")))
-    top = scores.orderBy(F.desc("score"), F.asc("user_id")).limit(k)
-    # ``top`` holds at most k rows, so numbering them in one partition is cheap.
-    return top.select("user_id", "score",
-                      F.row_number().over(Window.orderBy(F.desc("score"), F.asc("user_id"))).alias("rank"))
+    scores = (unit.join(centroid, "tag").groupBy("user_id")
+              .agg((F.sum(F.col("x") * F.col("c")) / F.lit(c_norm)).alias("score")))
+    others = profiles.select("user_id").distinct().join(seeds, "user_id", "left_anti")
+    return others.join(scores, "user_id", "left").select("user_id", F.coalesce("score", F.lit(0.0)).alias("score"))
 
 
-def interest_clusters(profiles: DataFrame, k: int = 8, min_users: int = 2, seed: int = 7,
+def interest_clusters(profiles: DataFrame, k: int = 8, seed: int = 7,
                       prefixes: tuple[str, ...] = ("K", "APP")) -> DataFrame:
-    """(user_id, cluster, top_tags): k-means clusters of keyword and app tag profiles."""
-    cond = None
-    for p in prefixes:
-        c = F.col("tag").startswith(p)
-        cond = c if cond is None else cond | c
-    tagged = profiles.where(cond & (F.col("weight") > 0))
+    """(user_id, cluster, top_tags): k-means clusters of keyword and app tag profiles.
+
+    Tags are hashed into vectors of fixed width, so none is left out however
+    many there are; each cluster's top tags come from its users' counts.
+    """
+    wanted = reduce(Column.__or__, [F.col("tag").startswith(p) for p in prefixes])
+    tagged = materialize(profiles.where(wanted & (F.col("weight") > 0)).select("user_id", "tag", "weight"))
     repeats = F.ceil(F.log2(F.col("weight").cast("double") + 1)).cast("int")
-    docs = tagged.groupBy("user_id").agg(
-        F.flatten(F.collect_list(F.array_repeat(F.col("tag"), repeats))).alias("terms"))
-    vectorize = CountVectorizer(inputCol="terms", outputCol="tf", minDF=float(min_users))
+    docs = materialize(tagged.groupBy("user_id").agg(
+        F.flatten(F.collect_list(F.array_repeat(F.col("tag"), repeats))).alias("terms")))
+    vectorize = HashingTF(inputCol="terms", outputCol="tf", numFeatures=CLUSTER_TERMS)
     normalize = Normalizer(inputCol="tf", outputCol="features", p=2.0)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=30)
     model = Pipeline(stages=[vectorize, normalize, kmeans]).fit(docs)
-    assigned = model.transform(docs).select("user_id", F.col("cluster").cast("int").alias("cluster"))
-    vocab = model.stages[0].vocabulary
-    centers = model.stages[2].clusterCenters()
-    top_terms = {i: [vocab[j] for j in c.argsort()[::-1][:5] if c[j] > 0] for i, c in enumerate(centers)}
-    names = profiles.sparkSession.createDataFrame(
-        [(i, t) for i, t in top_terms.items()], "cluster int, top_tags array<string>")
-    return assigned.join(F.broadcast(names), "cluster").select("user_id", "cluster", "top_tags")
+    assigned = materialize(model.transform(docs).select("user_id", F.col("cluster").cast("int").alias("cluster")))
+    users = tagged.join(assigned, "user_id").groupBy("cluster", "tag").agg(F.count(F.lit(1)).alias("users"))
+    ranked = users.withColumn("place", F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("users"), "tag")))
+    names = ranked.where("place <= 5").groupBy("cluster").agg(
+        F.array_sort(F.collect_list(F.struct("place", "tag"))).alias("top")).select("cluster", F.col("top.tag").alias("top_tags"))
+    return assigned.join(names, "cluster").select("user_id", "cluster", "top_tags")

@@ -28,6 +28,7 @@ collide, so every (user_id, tag) is one row.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,8 +36,7 @@ from pyspark.sql import functions as F
 from adlens.functions.coords import with_cell
 from adlens.functions.ids import alias_ids, device_ids, has_device_id, primary_id
 from adlens.functions.text import is_blank, java_trim, not_blank, split_keep_inner, utf16_length
-from adlens.operators.joins import BROADCAST_MAX_ROWS, all_at_most, sized_broadcast
-from adlens.operators.parallelism import spread
+from adlens.session import stored
 
 ALL_FAMILIES = ("slot", "channel", "app", "device", "region", "keyword", "district", "alias")
 MERGED_FAMILIES = ("slot", "channel", "app", "device", "region", "keyword")
@@ -199,7 +199,7 @@ def events_with_ids(ad_log: DataFrame, with_cells: bool = False) -> DataFrame:
     The ID test is a disjunction of plain column comparisons, so it reaches
     the Parquet reader as a pushed filter.
     """
-    events = (spread(ad_log.where(has_device_id()))
+    events = (ad_log.where(has_device_id())
               .withColumn("ids", device_ids())
               .withColumn("user_id", primary_id(F.col("ids"))))
     if with_cells:
@@ -255,7 +255,9 @@ def event_entry_rows(ad_log: DataFrame, families: Iterable[str],
         weight = F.when(inside, w) if weight is None else weight.when(inside, w)
     if kind is None:
         return ad_log.sparkSession.createDataFrame([], "user_id string, kind string, key string, weight int")
-    key = F.when(e.startswith(_LOOKUP_MARK), F.substring(e, 3, 1 << 30)).otherwise(e)
+    # Only the fixed slots carry the mark; a keyword may begin with the same character.
+    marked = kind.isin(APP, CELL) & e.startswith(_LOOKUP_MARK)
+    key = F.when(marked, F.substring(e, 3, 1 << 30)).otherwise(e)
     rows = exploded.select("user_id", kind.alias("kind"), key.alias("key"), weight.cast("int").alias("weight"))
     return rows.where(F.col("kind").isNotNull())
 
@@ -277,98 +279,76 @@ def district_names(business: Column) -> Column:
     return F.array_distinct(split_keep_inner(business, ","))
 
 
-def _lookup_tables(stop_words, app_dict, district_cells):
-    out = {}
+def lookup_table(stop_words: DataFrame | None = None, app_dict: DataFrame | None = None,
+                 district_cells: DataFrame | None = None) -> DataFrame | None:
+    """(kind, key, found): all dictionaries in one table, written out so that
+    Spark knows its size when it plans the join; None without dictionaries.
+
+    ``found`` holds the tags that the key stands for; a stop word has none.
+    """
+    parts = []
     if stop_words is not None:
-        out["stop"] = stop_words.select(F.col("word").alias("_stop_word")).distinct() \
-            .withColumn("_is_stop", F.lit(True))
+        parts.append(stop_words.select(F.lit(KEYWORD).alias("kind"), F.col("word").alias("key"),
+                                       F.array().cast("array<string>").alias("found")).distinct())
     if app_dict is not None:
-        out["app"] = app_dict.select(F.col("appid").alias("_app_id"), F.col("app_name").alias("_app_name"))
+        parts.append(app_dict.where(F.col("app_name").isNotNull()).select(
+            F.lit(APP).alias("kind"), F.col("appid").alias("key"), F.array(F.concat(F.lit("APP"), "app_name")).alias("found")))
     if district_cells is not None:
-        out["cell"] = district_cells.where(not_blank(F.col("business"))).select(
-            F.col("geohash").alias("_cell_key"), district_names(F.col("business")).alias("_names"))
-    return out
+        parts.append(district_cells.where(not_blank(F.col("business"))).select(
+            F.lit(CELL).alias("kind"), F.col("geohash").alias("key"),
+            F.transform(district_names(F.col("business")), lambda n: F.concat(F.lit("BS"), n)).alias("found")))
+    return stored(reduce(DataFrame.unionByName, parts)) if parts else None
 
 
-def resolve_entries(rows: DataFrame, stop_words: DataFrame | None = None,
-                    app_dict: DataFrame | None = None,
-                    district_cells: DataFrame | None = None,
-                    broadcast_lookups: bool = False) -> DataFrame:
+def resolve_entries(rows: DataFrame, lookups: DataFrame | None) -> DataFrame:
     """Entry rows -> (user_id, tag, weight) rows, not yet summed.
 
-    Each lookup is a left join that only matches entries of its kind, so all
-    kinds flow through one lineage (one scan of the log).  A keyword that is
-    a stop word, an app id or cell missing from its dictionary, and a blank
-    district value give no tag.
+    One left join serves all dictionaries.  Finished tags have no key in it.
+    A keyword that is a stop word, an app id or cell missing from its
+    dictionary, and a blank district value give no tag.
     """
-    lookups = _lookup_tables(stop_words, app_dict, district_cells)
     kind, key = F.col("kind"), F.col("key")
-    hint = F.broadcast if broadcast_lookups else (lambda d: d)
-    r = rows
-    if "stop" in lookups:
-        t = hint(lookups["stop"])
-        r = r.join(t, (kind == KEYWORD) & (key == t["_stop_word"]), "left")
-    if "app" in lookups:
-        t = hint(lookups["app"])
-        r = r.join(t, (kind == APP) & (key == t["_app_id"]), "left")
-    if "cell" in lookups:
-        t = hint(lookups["cell"])
-        r = r.join(t, (kind == CELL) & (key == t["_cell_key"]), "left")
-    single = (F.when(kind.isin(TAG, ALIAS), key)
-              .when(kind == KEYWORD, F.when(F.col("_is_stop").isNull(), F.concat(F.lit("K"), key))
-                    if "stop" in lookups else F.concat(F.lit("K"), key))
-              .when(kind == APP, F.concat(F.lit("APP"), F.col("_app_name")) if "app" in lookups else F.lit(None)))
-    if "cell" in lookups:
-        tags = F.when(kind == CELL, F.transform(F.coalesce(F.col("_names"), F.array()),
-                                                lambda n: F.concat(F.lit("BS"), n))) \
-            .otherwise(F.array(single))
+    if lookups is None:
+        rows = rows.withColumn("found", F.lit(None).cast("array<string>"))
     else:
-        tags = F.array(single)
+        wanted = F.when(kind.isin(KEYWORD, APP, CELL), key)
+        t = lookups.select(F.col("kind").alias("_kind"), F.col("key").alias("_key"), "found")
+        rows = rows.withColumn("_wanted", wanted).join(t, (F.col("_wanted") == F.col("_key")) & (kind == F.col("_kind")), "left")
+    tags = (F.when(kind.isin(TAG, ALIAS), F.array(key))
+            .when((kind == KEYWORD) & F.col("found").isNull(), F.array(F.concat(F.lit("K"), key)))
+            .otherwise(F.col("found")))
     # explode_outer: a plain explode would make Catalyst infer a size filter
-    # and push the whole tag expression below the joins.
-    return (r.select("user_id", F.explode_outer(tags).alias("tag"), "weight")
+    # and push the whole tag expression below the join.
+    return (rows.select("user_id", F.explode_outer(tags).alias("tag"), "weight")
             .where(F.col("tag").isNotNull()))
 
 
 def tag_events(ad_log: DataFrame, families: Iterable[str] = ALL_FAMILIES,
                stop_words: DataFrame | None = None, app_dict: DataFrame | None = None,
                district_cells: DataFrame | None = None,
-               custom_rules: Iterable[Column] = (),
-               dictionary_sources: Iterable[DataFrame] = ()) -> DataFrame:
+               custom_rules: Iterable[Column] = ()) -> DataFrame:
     """(user_id, tag, weight) for the chosen families over all events with an ID.
 
     ``weight`` counts the user's events carrying the tag (each event once per
     tag, repeated rows included); alias tags weigh 0.  A dictionary that is
     not given leaves its family untagged.
 
-    Plan: when every dictionary's source table (``dictionary_sources``, or
-    the dictionaries themselves) is proven small, each event's entries look
-    up broadcast copies and one aggregation sums the tags: one scan, one
-    shuffle.  Otherwise the entries are first summed per user, the reduced
-    rows are shuffled to the dictionaries, and a second aggregation merges
-    tags that different keys map to.
+    Entries are first summed per user, so a device with millions of events
+    sends few rows to the dictionaries; a second aggregation merges tags that
+    different keys map to.
     """
     families = tuple(families)
-    used = {
-        "stop": stop_words if "keyword" in families else None,
-        "app": app_dict if "app" in families else None,
-        "cell": district_cells if "district" in families else None,
-    }
-    sources = list(dictionary_sources) or [d for d in used.values() if d is not None]
-    small = all_at_most(sources, BROADCAST_MAX_ROWS)
-    if small:
-        rows = event_entry_rows(ad_log, families, custom_rules)
-    else:
-        rows = entry_counts(ad_log, families, custom_rules)
-    tagged = resolve_entries(rows, used["stop"], used["app"], used["cell"], broadcast_lookups=small)
+    lookups = lookup_table(stop_words if "keyword" in families else None,
+                           app_dict if "app" in families else None,
+                           district_cells if "district" in families else None)
+    tagged = resolve_entries(entry_counts(ad_log, families, custom_rules), lookups)
     return (tagged.groupBy("user_id", "tag")
             .agg(F.sum("weight").cast("bigint").alias("weight")))
 
 
 def remove_stopwords(tokens: DataFrame, stop_words: DataFrame, token_col: str = "token") -> DataFrame:
-    """Rows whose token is not exactly a stop word (anti join, size-checked broadcast)."""
-    words = stop_words.select(F.col("word").alias(token_col)).distinct()
-    return tokens.join(sized_broadcast(words, stop_words), token_col, "left_anti")
+    """Rows whose token is not exactly a stop word."""
+    return tokens.join(stop_words.select(F.col("word").alias(token_col)), token_col, "left_anti")
 
 
 def join_districts(df: DataFrame, district_cells: DataFrame, cell_col: str = "geohash") -> DataFrame:

@@ -66,8 +66,7 @@ def daily_batch_run(spark: SparkSession, tables_dir: str, day: str = "2026-03-07
                            paths["app_funnel"])
 
     stop_lines = read_table(spark, tables_dir, "stop_words")
-    profiles = TG.tag_events(log, TG.ALL_FAMILIES, load_stopwords(stop_lines), app_store, district_store,
-                             dictionary_sources=[catalog, stop_lines, district_store])
+    profiles = TG.tag_events(log, TG.ALL_FAMILIES, load_stopwords(stop_lines), app_store, district_store)
     profiles.write.parquet(os.path.join(out, "_profiles_long"))
     profiles = spark.read.parquet(os.path.join(out, "_profiles_long"))
     write_profiles(PR.nest_user_profiles(profiles), paths["user_profiles"], "json")

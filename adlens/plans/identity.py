@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators import identity as I
 from adlens.operators.graph import component_members, connected_components
+from adlens.operators.profiles import PERSON_STORE_LAYOUT, replace_day, update_person_store
 from adlens.plans.inputs import ad_log
 from adlens.plans.tags import Dictionaries
 from adlens.session import materialize, work_path
@@ -31,7 +32,7 @@ def _person_tags(spark: SparkSession, tables_dir: str, with_districts: bool):
     persons = materialize(I.identity_components(log))
     tags = I.person_profiles(log, d.stop_words, d.app_dict,
                              d.district_cells if with_districts else None,
-                             persons=persons, dictionary_sources=d.sources())
+                             persons=persons)
     return tags, persons
 
 
@@ -53,6 +54,16 @@ def person_profile_job(spark: SparkSession, tables_dir: str, out: str | None = N
                                    out or work_path(spark, "person_profile_job"), fmt)
 
 
+def person_store_update(spark: SparkSession, tables_dir: str, day: str = "2026-03-07",
+                        out: str | None = None) -> DataFrame:
+    """Put the day's merged person profiles into the day-partitioned store at
+    ``out``; a new store starts from the table ``person_store``."""
+    tags, persons = _person_tags(spark, tables_dir, False)
+    return replace_day(spark, out or work_path(spark, "person_store"), PERSON_STORE_LAYOUT, day,
+                       lambda stored_day: update_person_store(stored_day, persons, tags, day),
+                       seed=read_table(spark, tables_dir, "person_store"))
+
+
 def person_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.person_size_distribution(I.identity_components(ad_log(spark, tables_dir)))
 

@@ -10,6 +10,7 @@ from adlens.operators import models as M
 from adlens.operators.tags import ALL_FAMILIES
 from adlens.plans.inputs import ad_log
 from adlens.plans.tags import tags_for
+from adlens.session import materialize
 from adlens.sources.dictionaries import load_stopwords
 from adlens.sources.tables import read_table
 
@@ -36,17 +37,17 @@ def win_probability_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.win_probability(ad_log(spark, tables_dir))
 
 
-def lookalike_audience(spark: SparkSession, tables_dir: str, seed_tag: str = "Kgame",
-                       k: int = 1000) -> DataFrame:
-    """Users most like the seed audience (users carrying ``seed_tag``), ranked.
+def lookalike_audience(spark: SparkSession, tables_dir: str, seed_tag: str = "Kgame") -> DataFrame:
+    """How much every other user is like the seed audience (users carrying
+    ``seed_tag``); order by ``score`` and take as many as a campaign needs.
 
     The seed tag itself is left out of the similarity, so the ranking
     reflects everything else the seed users have in common.  Alias tags
     (weight 0) never count.
     """
-    profiles = tags_for(spark, tables_dir, ALL_FAMILIES)
+    profiles = materialize(tags_for(spark, tables_dir, ALL_FAMILIES))
     seeds = profiles.where((F.col("tag") == seed_tag) & (F.col("weight") > 0)).select("user_id")
-    return M.lookalike(profiles, seeds, k, exclude_tags=[seed_tag])
+    return M.lookalike(profiles, seeds, exclude_tags=[seed_tag])
 
 
 def keyword_interest_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:

@@ -9,16 +9,27 @@ from adlens.operators import reports as R
 from adlens.operators.ingest import number_repairs
 from adlens.plans.inputs import ad_log, ingested_log, log_lines
 from adlens.session import materialize, work_path
-from adlens.sinks.writers import write_delimited_report, write_jdbc_report, write_json_report
+from adlens.sinks.writers import write_ad_log, write_delimited_report, write_jdbc_report, write_json_report
+from adlens.sources.ad_log import read_ad_log
 from adlens.sources.dictionaries import app_catalog
-from adlens.sources.raw_log import rejected_lines
+from adlens.sources.raw_log import complete_record, ingest_lines, read_raw_log, rejected_lines, split_fields
 from adlens.sources.tables import read_table
 from adlens.schema import AD_LOG_COLUMNS
 
 
-def ingest_raw_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw log lines -> the 85-column typed log (short lines dropped, bad numbers 0)."""
-    return ingested_log(spark, tables_dir).select(*AD_LOG_COLUMNS)
+def ingest_raw_log(spark: SparkSession, tables_dir: str, files: str | None = None,
+                   out: str | None = None) -> DataFrame:
+    """Raw log lines -> the 85-column typed log (short lines dropped, bad numbers 0).
+
+    Reads the table ``log_lines``, or plain, bzip2 or gzip text ``files``.
+    With ``out`` the log is written there as Parquet, ready as ``ad_log``.
+    """
+    log = ingest_lines(read_raw_log(spark, files)) if files else ingested_log(spark, tables_dir)
+    log = log.select(*AD_LOG_COLUMNS)
+    if out is None:
+        return log
+    write_ad_log(log, out)
+    return read_ad_log(spark, out)
 
 
 def region_kpi_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,9 +111,10 @@ def app_funnel_report_raw(spark: SparkSession, tables_dir: str, out: str | None
     nothing.  With ``fill_names`` a blank name takes the dictionary name of its
     app id, or ``missing`` for an unknown id.
     """
+    names = materialize(app_catalog(spark, tables_dir))  # an unreadable file stops the run before the report
     lines = ingested_log(spark, tables_dir)
     if fill_names:
-        per_app = R.app_funnel_resolved(lines, app_catalog(spark, tables_dir), missing)
+        per_app = R.app_funnel_resolved(lines, names, missing)
     else:
         per_app = R.app_funnel(lines)
     result = materialize(per_app)
@@ -128,11 +140,21 @@ def raw_log_rejects(spark: SparkSession, tables_dir: str, out: str | None = None
     lines = log_lines(spark, tables_dir)
     rejected = rejected_lines(lines)
     rejected.write.mode("overwrite").parquet(out or work_path(spark, "raw_log_rejects"))
-    totals = lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("total_lines"))
-    per_file = rejected.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rejected_lines"), F.min("line_no").alias("first_rejected_line"))
-    return (per_file.join(totals, "source_file")
-            .select("source_file", "rejected_lines", "total_lines", "first_rejected_line"))
+    short = ~complete_record()
+    return (split_fields(lines).groupBy("source_file")
+            .agg(F.count_if(short).alias("rejected_lines"), F.count(F.lit(1)).alias("total_lines"),
+                 F.min(F.when(short, F.col("line_no"))).alias("first_rejected_line"))
+            .where("rejected_lines > 0"))
+
+
+def region_report_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per province and city in the raw lines and in the typed log, to
+    catch drift between the two."""
+    side = lambda log, name: log.select(*[F.coalesce(c, F.lit("")).alias(c) for c in ("provincename", "cityname")],
+                                        *[F.lit(int(n == name)).alias(n) for n in ("raw_ct", "typed_ct")])
+    both = side(ingested_log(spark, tables_dir), "raw_ct").unionByName(side(ad_log(spark, tables_dir), "typed_ct"))
+    counts = both.groupBy("provincename", "cityname").agg(F.sum("raw_ct").alias("raw_ct"), F.sum("typed_ct").alias("typed_ct"))
+    return counts.withColumn("difference", F.col("typed_ct") - F.col("raw_ct"))
 
 
 def sql_over_log(spark: SparkSession, tables_dir: str,

@@ -14,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.plans.tags import Dictionaries
-from adlens.operators.joins import BROADCAST_MAX_ROWS, all_at_most
 from adlens.session import work_path
 from adlens.sources.tables import table_path
 from adlens.streaming import log_stream as S
@@ -62,6 +61,5 @@ def streaming_user_profiles(spark: SparkSession, tables_dir: str, state_dir: str
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Running user tag profiles; dictionaries are loaded once per run."""
     d = Dictionaries(spark, tables_dir)
-    small = all_at_most(d.sources(), BROADCAST_MAX_ROWS)
-    build = S.user_profiles(d.stop_words, d.app_dict, d.district_cells, broadcast_lookups=small)
+    build = S.user_profiles(d.stop_words, d.app_dict, d.district_cells)
     return _run(spark, tables_dir, "streaming_user_profiles", build, state_dir, max_files_per_trigger)

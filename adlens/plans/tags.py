@@ -26,16 +26,12 @@ class Dictionaries:
         self.stop_words = load_stopwords(self.stop_lines)
         self.district_cells = read_table(spark, tables_dir, "district_cells")
 
-    def sources(self) -> list[DataFrame]:
-        """Raw tables whose row counts bound the dictionaries' sizes."""
-        return [self.catalog_lines, self.stop_lines, self.district_cells]
-
 
 def tags_for(spark: SparkSession, tables_dir: str, families: Iterable[str],
              custom_rules: Iterable[Column] = ()) -> DataFrame:
     d = Dictionaries(spark, tables_dir)
     return TG.tag_events(ad_log(spark, tables_dir), families, d.stop_words, d.app_dict,
-                         d.district_cells, custom_rules, d.sources())
+                         d.district_cells, custom_rules)
 
 
 def slot_tags(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,3 +43,11 @@ def materialize(df: DataFrame) -> DataFrame:
     computed once.
     """
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table, whose size Spark knows:
+    a join broadcasts it if it is small and shuffles it if it isn't."""
+    path = work_path(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

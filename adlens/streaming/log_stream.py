@@ -155,20 +155,17 @@ def device_first_seen(typed: DataFrame) -> tuple[DataFrame, list[str], list[str]
 
 
 def user_profiles(stop_words: DataFrame, app_dict: DataFrame, district_cells: DataFrame,
-                  families=TG.ALL_FAMILIES, broadcast_lookups: bool = True):
+                  families=TG.ALL_FAMILIES):
     """Aggregation factory: running user profiles from a typed stream.
 
-    Dictionaries are materialised once per run and joined to each event of
+    The dictionaries are written out once per run and joined to each event of
     every micro-batch (a stream-static join), then tags are summed in state.
     """
-    stop_words = materialize(stop_words)
-    app_dict = materialize(app_dict)
-    district_cells = materialize(district_cells)
+    lookups = TG.lookup_table(stop_words, app_dict, district_cells)
 
     def build(typed: DataFrame):
         rows = TG.event_entry_rows(typed, families)
-        tagged = TG.resolve_entries(rows, stop_words, app_dict, district_cells,
-                                    broadcast_lookups=broadcast_lookups)
+        tagged = TG.resolve_entries(rows, lookups)
         agg = tagged.groupBy("user_id", "tag").agg(F.sum("weight").cast("bigint").alias("weight"))
         return agg, ["user_id", "tag"], ["weight"]
     return build

@@ -73,14 +73,14 @@ def test_win_model_ranks_held_out_bids(spark, sf001):
     assert auc >= 0.75
 
 
-def test_lookalike_excludes_seed_and_ranks_by_score(spark, sf001):
-    top = models.lookalike_audience(spark, sf001, seed_tag="Kgame", k=50).orderBy("rank").collect()
-    assert 0 < len(top) <= 50
-    assert [r["rank"] for r in top] == list(range(1, len(top) + 1))
-    assert all(a["score"] >= b["score"] for a, b in zip(top, top[1:]))
+def test_lookalike_scores_every_other_user(spark, sf001):
     from adlens.plans.tags import user_profiles
-    seeds = {r[0] for r in user_profiles(spark, sf001).where("tag = 'Kgame' AND weight > 0").select("user_id").collect()}
-    assert not seeds & {r["user_id"] for r in top}
+    scores = {r["user_id"]: r["score"] for r in models.lookalike_audience(spark, sf001, seed_tag="Kgame").collect()}
+    profiles = user_profiles(spark, sf001)
+    seeds = {r[0] for r in profiles.where("tag = 'Kgame' AND weight > 0").select("user_id").collect()}
+    everyone = {r[0] for r in profiles.select("user_id").distinct().collect()}
+    assert set(scores) == everyone - seeds
+    assert all(0 <= s <= 1 + 1e-9 for s in scores.values()) and max(scores.values()) > 0.3
 
 
 def test_interest_clusters_assign_each_user_once(spark, sf001):

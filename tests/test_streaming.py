@@ -46,8 +46,7 @@ def test_streams_equal_their_batch_results(spark, sf0001, scratch_dir):
 
     profiles = SP.streaming_user_profiles(spark, sf0001, state_dir=os.path.join(scratch_dir, "p"))
     d = Dictionaries(spark, sf0001)
-    batch = TG.tag_events(typed, TG.ALL_FAMILIES, d.stop_words, d.app_dict, d.district_cells,
-                          dictionary_sources=d.sources())
+    batch = TG.tag_events(typed, TG.ALL_FAMILIES, d.stop_words, d.app_dict, d.district_cells)
     assert_same_rows(spark_rows(profiles), spark_rows(batch))
 
     hourly = SP.streaming_hourly_volume(spark, sf0001, state_dir=os.path.join(scratch_dir, "h"))

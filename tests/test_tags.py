@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from adlens.operators import identity as I
@@ -132,7 +134,6 @@ def test_placeholder_ids_can_be_excluded_from_linking(spark):
 
 
 def test_store_rerun_rewrites_only_its_day(spark, scratch_dir):
-    import os
     from adlens.operators.profiles import store_daily_profiles
     prof = profile(spark)
     seed = spark.createDataFrame([("IM:A1", "2026-03-06", "old:1"), ("ZZ", "2026-03-07", "keep:1")],
@@ -147,18 +148,14 @@ def test_store_rerun_rewrites_only_its_day(spark, scratch_dir):
     assert days == {("IM:A1", "2026-03-06"), ("ZZ", "2026-03-07"), ("IM:A1", "2026-03-07"), ("MC:M1", "2026-03-07")}
 
 
-def test_large_dictionary_plan_gives_the_same_profiles(spark, sf001, monkeypatch):
-    from adlens.plans.inputs import ad_log
-    from adlens.plans.tags import Dictionaries
-    from tests.frames import assert_same_rows, spark_rows
-    d = Dictionaries(spark, sf001)
-    log = ad_log(spark, sf001)
-
-    def run():
-        return spark_rows(TG.tag_events(log, TG.ALL_FAMILIES, d.stop_words, d.app_dict, d.district_cells,
-                                        dictionary_sources=d.sources()))
-    broadcast_plan = run()
-    monkeypatch.setattr(TG, "BROADCAST_MAX_ROWS", 10)
-    assert not TG.all_at_most(d.sources(), TG.BROADCAST_MAX_ROWS)
-    shuffle_plan = run()
-    assert_same_rows(shuffle_plan, broadcast_plan)
+def test_keyword_may_begin_with_any_character(spark):
+    rows = [dict(imei="A1", keywords="\0newsy|sport")]
+    got = TG.tag_events(typed_rows(spark, rows), ["keyword"], spark.createDataFrame([("sport",)], "word string"))
+    assert [(r["tag"], r["weight"]) for r in got.collect()] == [("K\0newsy", 1)]
+
+
+def test_new_store_without_seed(spark, scratch_dir):
+    from adlens.operators.profiles import store_daily_profiles
+    prof = spark.createDataFrame([("IM:A1", "K1", 2)], "user_id string, tag string, weight bigint")
+    got = store_daily_profiles(os.path.join(scratch_dir, "new"), prof, "2026-03-07").collect()
+    assert [(r.user_id, str(r.day), r.tags) for r in got] == [("IM:A1", "2026-03-07", "K1:2")]
