@@ -21,6 +21,7 @@ import sys
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ from adlens.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 LEXICON_WORDS = 50_000
-REMEMBERED = 300_000
+REMEMBERED = 500_000
+SHORT_WORD = 40  # bytes
 Part = str | tuple[str] | int
 WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 NORMALIZER = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
@@ -72,6 +74,7 @@ class WordBpe:
         edges = [c for i, c in enumerate(unassigned) if not i or unassigned[i - 1] != c - 1]
         ends = [c for i, c in enumerate(unassigned) if i + 1 == len(unassigned) or unassigned[i + 1] != c + 1]
         self._newer = re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(edges, ends)) + "]")
+        self._first_newer = chr(unassigned[0])
         self._definition = definition
 
     def parts(self, text: str) -> Iterator[Part]:
@@ -81,7 +84,7 @@ class WordBpe:
         for piece in pieces:
             if piece in self.added:
                 yield self.added[piece]
-            elif piece.isascii() or not self._newer.search(piece):
+            elif piece.isascii() or max(piece) < self._first_newer or not self._newer.search(piece):
                 plain = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
                 yield from plain.replace("\n", " ").split(" ")
             else:
@@ -96,12 +99,16 @@ class WordBpe:
             yield (normal[start:end],)
 
     def words(self, part: str | tuple[str]) -> list[str]:
-        return self._word.findall(part) if isinstance(part, str) else list(part)
+        if isinstance(part, str) and not part.isalpha():
+            return self._word.findall(part)
+        return [part] if isinstance(part, str) else list(part)
 
     def merge(self, word: bytes) -> list[int]:
         """The word's ids: always merge the leftmost pair of the lowest rank."""
         ids: list[int | None] = [self._inner[b] for b in word]
         ids[-1] = self._final[word[-1]]
+        if len(ids) <= SHORT_WORD:
+            return self._merge_short(ids)
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         heap = [(*m, i) for i, pair in enumerate(zip(ids, ids[1:])) if (m := self._merges.get(pair))]
         heapq.heapify(heap)
@@ -120,6 +127,27 @@ class WordBpe:
         return [i for i in ids if i is not None]
 
 
+    def _merge_short(self, ids: list[int]) -> list[int]:
+        """The same, by looking at all pairs each time."""
+        merges, none = self._merges, (len(self._merges), -1)
+        pairs = [merges.get(pair, none) for pair in zip(ids, ids[1:])]
+        while pairs and (best := min(pairs)) is not none:
+            i = pairs.index(best)
+            ids[i:i + 2] = [best[1]]
+            del pairs[i]
+            if i < len(pairs):
+                pairs[i] = merges.get((best[1], ids[i + 1]), none)
+            if i:
+                pairs[i - 1] = merges.get((ids[i - 1], best[1]), none)
+        return ids
+
+
+@lru_cache(maxsize=1)
+def tokenizer(definition: str) -> WordBpe:
+    """The tokenizer of a definition, made once in each Python process."""
+    return WordBpe(definition)
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """The tokenizer file's text; by default the word BPE in TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
@@ -131,7 +159,7 @@ def frequent_words(docs: DataFrame, definition: str, text: str = "text", limit:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def count(batches):
-        bpe = WordBpe(shared.value)
+        bpe = tokenizer(shared.value)
         seen: Counter = Counter()
 
         def out():
@@ -159,7 +187,7 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str
     (array of int, replacing a column of that name).  A null or empty text has
     no ids."""
     context = docs.sparkSession.sparkContext
-    bpe = WordBpe(definition)
+    bpe = tokenizer(definition)
     compiled = compile_lexicon({w.encode(): bpe.merge(w.encode())
                                 for w in frequent_words(docs, definition, text, lexicon_words)})
     shared = context.broadcast((definition, compiled))
@@ -167,7 +195,7 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str
     at = kept.columns.index(text)
 
     def encode(batches):
-        bpe, lexicon = WordBpe(shared.value[0]), Lexicon(shared.value[1])
+        bpe, lexicon = tokenizer(shared.value[0]), Lexicon(shared.value[1])
         known: dict[Part, bytes] = {}
 
         def of(part: Part) -> bytes:
@@ -198,7 +226,7 @@ def decode_ids(encoded: DataFrame, definition: str, ids: str = "ids", decoded: s
     at = kept.columns.index(ids)
 
     def decode(batches):
-        tokens = WordBpe(shared.value).tokens
+        tokens = tokenizer(shared.value).tokens
         for batch in batches:
             texts = [" ".join([tokens[i] for i in row.values.to_numpy().tolist()]) if row.is_valid else ""
                      for row in batch.column(at)]
