@@ -217,6 +217,26 @@ def _links_in_regions(regions: DataFrame, source: DataFrame, words: int, percent
         .applyInArrow(_join_components(percent), f"a {kind}, b {kind}")
 
 
+def _components_of_both(links: DataFrame, alike: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(doc, component) of each of two graphs, whose rounds run together."""
+    in_graph = lambda pairs, graph: pairs.select(
+        *[F.struct(F.lit(graph).alias("graph"), F.col(c).alias("doc")).alias(c) for c in ("a", "b")])
+    both = materialize(connected_components(in_graph(links, 0).unionByName(in_graph(alike, 1)), src="a", dst="b"))
+    first, second = (both.where(F.col("id.graph") == graph).select("id.doc", F.col("component.doc").alias("component"))
+                     for graph in (0, 1))
+    return first, second
+
+
+def _joined_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` after more links (a, b), which join whole components."""
+    of = lambda end: components.select(F.col("doc").alias(end), F.col("component").alias(f"component_{end}"))
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        *[F.coalesce(f"component_{end}", end).alias(end) for end in ("a", "b")])
+    joined = materialize(connected_components(between, src="a", dst="b"))
+    return (components.withColumnRenamed("component", "id").join(joined, "id", "full")
+            .select(F.coalesce("doc", "id").alias("doc"), F.coalesce("component", "id").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """One row for each row of ``docs``: its id, ``n_shingles``,
@@ -243,10 +263,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .select(F.col("first.doc").alias("a"), F.col("doc").alias("b")).distinct())
     alike = materialize(_agreeing(stars, classes))
     links = materialize(copies.unionByName(_confirmed(alike, source, shingle_words, percent)))
-    components = materialize(connected_components(links, src="a", dst="b"))
-
-    regions = connected_components(alike, src="a", dst="b").select(F.col("id").alias("doc"), F.col("component").alias("region"))
-    regions = materialize(regions.join(components.withColumnRenamed("id", "doc"), "doc", "left")
+    components, regions = _components_of_both(links, alike)
+    regions = materialize(regions.withColumnRenamed("component", "region").join(components, "doc", "left")
                           .select("doc", "region", F.coalesce("component", "doc").alias("component")))
     more = _links_in_regions(regions, source, shingle_words, percent)
     rest = materialize(_pairs_across(postings, first, components, regions, classes, percent))
@@ -254,9 +272,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         more = more.unionByName(_confirmed(rest, source, shingle_words, percent))
     more = materialize(more)
     if not more.isEmpty():
-        components = connected_components(links.unionByName(more), src="a", dst="b")
+        components = _joined_components(components, more)
     component = F.coalesce("component", "doc")
-    return (described.join(components.withColumnRenamed("id", "doc"), "doc", "left")
+    return (described.join(components, "doc", "left")
             .select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), component.alias("component_id"),
                     F.coalesce(F.col("doc") == component, F.lit(True)).alias("kept")))
 
@@ -265,7 +283,7 @@ def _pairs_across(postings: DataFrame, first: DataFrame, components: DataFrame,
                   classes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose signatures agree and that share a list but neither a component
     nor a region, without those compared with the list's first document."""
-    placed = postings.join(components.withColumnRenamed("id", "doc"), "doc", "left") \
+    placed = postings.join(components, "doc", "left") \
         .withColumn("component", F.coalesce("component", "doc")) \
         .join(regions.select("doc", "region"), "doc", "left").withColumn("region", F.coalesce("region", "doc"))
     open_lists = placed.groupBy("post").agg(F.min("component").alias("low"), F.max("component").alias("high"),
