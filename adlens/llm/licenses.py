@@ -1,9 +1,10 @@
 """License notices in documents, found by ordered signature rules.
 
 Texts are compared as words: lower-case letters and digits with single spaces
-between them.  Each license has a name as people write it; the rules are that
-name in each of the phrases in which notices use it, most telling phrase
-first.  A rule runs only on texts that hold its license's keyword.  Where
+between them.  Each license has a name as people write it; rules are that name
+in each of the phrases in which notices use it, and the license's own texts:
+its standard header, what it grants, its title line and its web addresses.  The
+most telling rules come first.  A rule runs only on texts that hold its license's keyword.  Where
 notices overlap, one that lies inside another of a rule at least as strong is
 dropped ("gnu general public license version 3" is not also version-less GPL).
 Plain phrases are labels of their own and are never dropped.
@@ -62,27 +63,114 @@ LICENSES = [
     ("odbl", "open database", r"open database license"),
     ("odc-by", "open data commons", r"open data commons attribution"),
     ("cc0", "cc0", rf"(?:creative commons )?cc0(?:{_VERSION}(?P<v>1 0))?"),
-    ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd(?: (?P<v>\d 0))?"),
-    ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa(?: (?P<v>\d 0))?"),
-    ("cc-by-nc", "cc by nc", r"cc by nc(?: (?P<v>\d 0))?"),
-    ("cc-by-nd", "cc by nd", r"cc by nd(?: (?P<v>\d 0))?"),
-    ("cc-by-sa", "cc by sa", r"cc by sa(?: (?P<v>\d 0))?"),
-    ("cc-by", "cc by", r"cc by(?: (?P<v>\d 0))?"),
-    ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike(?: (?P<v>\d 0))?"),
-    ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial(?: (?P<v>\d 0))?"),
-    ("cc-by", "creative commons", r"creative commons attribution(?: (?P<v>\d 0))?"),
+    ("cc-by-nc-nd", "cc by nc nd", r"cc by nc nd(?: (?P<v>[1-4] [015]))?"),
+    ("cc-by-nc-sa", "cc by nc sa", r"cc by nc sa(?: (?P<v>[1-4] [015]))?"),
+    ("cc-by-nc", "cc by nc", r"cc by nc(?: (?P<v>[1-4] [015]))?"),
+    ("cc-by-nd", "cc by nd", r"cc by nd(?: (?P<v>[1-4] [015]))?"),
+    ("cc-by-sa", "cc by sa", r"cc by sa(?: (?P<v>[1-4] [015]))?"),
+    ("cc-by", "cc by", r"cc by(?: (?P<v>[1-4] [015]))?"),
+    ("cc-by-nc-sa", "creative commons", r"creative commons attribution non ?commercial share ?alike(?: (?P<v>[1-4] [015]))?"),
+    ("cc-by-nc-nd", "creative commons", r"creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: works)?(?: (?P<v>[1-4] [015]))?"),
+    ("cc-by-nd", "creative commons", r"creative commons attribution no ?deriv(?:ative)?s(?: works)?(?: (?P<v>[1-4] [015]))?"),
+    ("cc-by-sa", "creative commons", r"creative commons attribution share ?alike(?: (?P<v>[1-4] [015]))?"),
+    ("cc-by-nc", "creative commons", r"creative commons attribution non ?commercial(?: (?P<v>[1-4] [015]))?"),
+    ("cc-by", "creative commons", r"creative commons attribution(?: (?P<v>[1-4] [015]))?"),
     ("public-domain", "public domain", r"public domain"),
 ]
 #: How notices use a name, with how sure each makes the finding.
 NOTICES = [
     (0.99, r"spdx license identifier {}"),
-    (0.95, r"licensed (?:to you )?under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?"),
-    (0.95, r"(?:released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the )?{}(?: licen[cs]e)?"),
+    (0.95, r"licensed (?:to you )?under (?:the )?(?:terms of )?(?:the |an? )?{}(?: licen[cs]e)?"),
+    (0.95, r"(?:released|distributed|published|available|provided) under (?:the )?(?:terms of )?(?:the |an? )?{}(?: licen[cs]e)?"),
+    (0.95, r"subject to (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?{}(?: licen[cs]e)?"),
     (0.9, r"(?:dedicated to|placed in|released into) the {}"),
     (0.85, r"licen[cs]e (?:is )?(?:the )?{}"),
     (0.8, r"{} licen[cs]e"),
 ]
 
+_GNU = r"(?:redistribute it and or )?modify (?:it|them) under the terms of the gnu {} (?:license )?as published by the free software foundation"
+_GNU_VERSION = r"(?: either)? version (?P<v>{})"
+_ISC = "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
+_CC = r"creativecommons org licenses {}(?: (?P<v>[1-4] [015]))?"
+#: Texts of the licenses themselves: confidence, label, keyword, text.
+TEXTS = [
+    # Standard headers of source files and notices.
+    (0.97, "gpl", "free software foundation", _GNU.format("general public license") + _GNU_VERSION.format("1|2|3")),
+    (0.97, "lgpl", "gnu lesser", _GNU.format("lesser general public license") + _GNU_VERSION.format("2 1|2|3")),
+    (0.97, "lgpl", "gnu library", _GNU.format("library general public license") + _GNU_VERSION.format("2")),
+    (0.97, "agpl", "gnu affero", _GNU.format("affero general public license") + _GNU_VERSION.format("3")),
+    (0.96, "gpl", "gnu general", r"under the terms of the gnu general public license"),
+    (0.96, "lgpl", "gnu lesser", r"under the terms of the gnu lesser general public license"),
+    (0.96, "lgpl", "gnu library", r"under the terms of the gnu library general public license"),
+    (0.96, "agpl", "gnu affero", r"under the terms of the gnu affero general public license"),
+    (0.97, "gfdl", "free documentation", r"copy distribute and or modify this document under the terms of the gnu free documentation license version (?P<v>1 [123])"),
+    (0.97, "mpl", "mozilla", r"this source code form is subject to the terms of the mozilla public license v (?P<v>2 0)"),
+    (0.97, "mpl", "mozilla", r"the contents of this file are subject to the mozilla public license version (?P<v>1 [01])"),
+    (0.97, "cddl", "common development", r"subject to the terms of the common development and distribution license"),
+    (0.97, "epl", "eclipse", r"made available under the terms of the eclipse public license(?: v| version)? ?v?(?P<v>[12] 0)"),
+    (0.97, "bsl", "boost", r"distributed under the boost software license version (?P<v>1 0)"),
+    (0.97, "ofl", "sil open", r"this font software is licensed under the sil open font license version (?P<v>1 [01])"),
+    (0.97, "cc0", "neighboring rights", r"(?:has )?waived all copyright and related or neighboring rights to"),
+    # What the licenses grant, and on which conditions.
+    (0.98, "mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    (0.98, "isc", "hereby granted", _ISC + " provided that the above copyright notice and this permission notice appear in all copies"),
+    (0.98, "0bsd", "hereby granted", _ISC + "(?! provided)"),
+    (0.98, "bsd-4-clause", "advertising materials", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    (0.98, "bsd-3-clause", "endorse or promote", r"neither the names? of (?:[^ ]+ ){1,40}may be used to endorse or promote products derived from this software"),
+    (0.98, "bsd-2-clause", "binary form", r"redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer "
+     r"in the documentation and or other materials provided with the distribution this software is provided by"),
+    (0.97, "bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    (0.98, "apache-2.0", "each contributor", r"subject to the terms and conditions of this license each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    (0.98, "apache-1.1", "apache software foundation", r"this product includes software developed by the apache software foundation"),
+    (0.98, "zlib", "as is", r"this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software"),
+    (0.98, "bsl-1.0", "hereby granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    (0.98, "ofl", "font software", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    (0.98, "unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    (0.98, "wtfpl", "what the fuck", r"(?:you just do what the fuck you want to|do what the fuck you want to public license)"),
+    (0.98, "gpl-3", "copyleft", r"the gnu general public license is a free copyleft license for software and other kinds of works"),
+    (0.98, "agpl-3", "affero", r"the gnu affero general public license is a free copyleft license for software and other kinds of works"),
+    (0.98, "psf", "python software", r"psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    # Web addresses.
+    (0.93, "apache", "apache org", r"apache org licenses license (?P<v>1 0|1 1|2 0)"),
+    (0.93, "gpl", "gnu org", r"gnu org licenses (?:old licenses )?gpl (?P<v>[123])(?: 0)?"),
+    (0.93, "lgpl", "gnu org", r"gnu org licenses (?:old licenses )?lgpl (?P<v>2 1|2|3)(?: 0)?"),
+    (0.93, "agpl", "gnu org", r"gnu org licenses agpl (?P<v>3)(?: 0)?"),
+    (0.93, "gfdl", "gnu org", r"gnu org licenses (?:old licenses )?fdl(?: (?P<v>1 [123]))?"),
+    (0.93, "mpl", "mozilla org", r"mozilla org (?:en us )?mpl (?P<v>1 0|1 1|2 0)"),
+    (0.93, "epl", "eclipse org", r"eclipse org (?:legal|org documents) epl (?:v10|v20|2 0)"),
+    (0.93, "bsl", "boost org", r"boost org license (?P<v>1 0)"),
+    (0.93, "ofl", "sil org", r"scripts sil org ofl"),
+    (0.93, "unlicense", "unlicense org", r"unlicense org"),
+    (0.93, "wtfpl", "wtfpl net", r"wtfpl net"),
+    (0.93, "odbl", "opendatacommons", r"opendatacommons org licenses odbl"),
+    (0.93, "odc-by", "opendatacommons", r"opendatacommons org licenses by"),
+    (0.93, "cc0", "creativecommons", r"creativecommons org publicdomain zero(?: (?P<v>1 0))?"),
+    (0.93, "public-domain", "creativecommons", r"creativecommons org publicdomain mark"),
+    *((0.93, "cc-" + kind.replace(" ", "-"), "creativecommons", _CC.format(kind))
+      for kind in ("by nc nd", "by nc sa", "by nc", "by nd", "by sa", "by")),
+    *((0.93, label, "opensource org", rf"opensource org licenses? {name}") for label, name in (
+        ("mit", "mit"), ("isc", "isc"), ("zlib", "zlib"), ("apache-2.0", "apache 2 0"), ("bsd-2-clause", "bsd 2 clause"),
+        ("bsd-3-clause", "bsd 3 clause"), ("0bsd", "0bsd"), ("mpl-2.0", "mpl 2 0"), ("epl-2.0", "epl 2 0"), ("bsl-1.0", "bsl 1 0"))),
+    # Title lines, as they also stand alone.
+    (0.75, "apache", "apache license", r"apache license version (?P<v>1 0|1 1|2 0)"),
+    (0.75, "gpl", "gnu general", r"gnu general public license(?: version (?P<v>[123]))?"),
+    (0.75, "lgpl", "gnu lesser", r"gnu lesser general public license(?: version (?P<v>2 1|3))?"),
+    (0.75, "lgpl", "gnu library", r"gnu library general public license(?: version (?P<v>2))?"),
+    (0.75, "agpl", "gnu affero", r"gnu affero general public license(?: version (?P<v>3))?"),
+    (0.75, "gfdl", "gnu free", r"gnu free documentation license(?: version (?P<v>1 [123]))?"),
+    (0.75, "mpl", "mozilla public", r"mozilla public license(?: version (?P<v>1 0|1 1|2 0))?"),
+    (0.75, "epl", "eclipse public", r"eclipse public license(?: (?:version |v ?)(?P<v>[12] 0))?"),
+    (0.75, "eupl", "european union public", r"european union public licen[cs]e(?: v ?(?P<v>1 [12]))?"),
+    (0.75, "cddl", "common development", r"common development and distribution license"),
+    (0.75, "bsl", "boost software", r"boost software license(?: version (?P<v>1 0))?"),
+    (0.75, "ofl", "open font license", r"sil open font license(?: version (?P<v>1 [01]))?"),
+    (0.75, "busl", "business source", r"business source license(?: (?P<v>1 1))?"),
+    (0.75, "psf", "python software", r"python software foundation license(?: version 2)?"),
+    (0.75, "odbl", "open database", r"open database license"),
+    (0.75, "cc0", "cc0", r"cc0 (?P<v>1 0) universal"),
+    *((0.75, label, keyword, pattern) for label, keyword, pattern in LICENSES if keyword == "creative commons"),
+]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -93,9 +181,10 @@ class Rule:
 
 
 def license_rules() -> list[Rule]:
-    """Every license in every notice, strongest first."""
-    return [Rule(label, keyword.encode(), re.compile(rf"(?<![^ ]){notice.format(f'(?:{name})')}(?![^ ])".encode()), sure)
-            for sure, notice in NOTICES for label, keyword, name in LICENSES]
+    """Every license in every notice, and the licenses' texts, strongest first."""
+    named = [(sure, label, keyword, notice.format(f"(?:{name})")) for sure, notice in NOTICES for label, keyword, name in LICENSES]
+    return [Rule(label, keyword.encode(), re.compile(rf"(?<![^ ])(?:{pattern})(?![^ ])".encode()), sure)
+            for sure, label, keyword, pattern in sorted(TEXTS + named, key=lambda r: -r[0])]
 
 
 _AS_WORDS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20

@@ -31,6 +31,34 @@ def test_notices(text, labels):
     assert [f[0] for f in find_licenses(text.encode(), RULES)] == labels
 
 
+@pytest.mark.parametrize("text,label", [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by-4.0"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported", "cc-by-nc-sa-3.0"),
+    ("https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa-4.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+    ("Apache License, Version 2.0", "apache-2.0"),
+    ("http://www.apache.org/licenses/LICENSE-2.0", "apache-2.0"),
+    ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the "
+     "Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.", "lgpl-2.1"),
+    ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the "
+     "Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "agpl-3"),
+    ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+     "Free Software Foundation; either version 2 of the License, or (at your option) any later version.", "gpl-2"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+     'documentation files (the "Software"), to deal in the Software without restriction', "mit"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+     "following conditions are met:", "bsd"),
+    ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+     "derived from this software without specific prior written permission.", "bsd-3-clause"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies.", "isc"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+])
+def test_license_texts(text, label):
+    words = " ".join(re.findall("[a-z0-9]+", text.lower())).encode()
+    assert {f[0] for f in find_licenses(words, RULES)} == {label}
+
+
 def test_hundreds_of_rules():
     assert len(RULES) > 200 and all(a.confidence >= b.confidence for a, b in zip(RULES, RULES[1:]))
 
