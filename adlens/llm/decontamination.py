@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from adlens.llm.text_arrays import (
     ALPHANUMERIC, FOLDED_BYTE_VALUES, Fingerprints, slices,
 )
+from adlens.session import materialize
 from adlens.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -143,13 +144,14 @@ def _shard_matches(words: np.ndarray, first: np.ndarray, test: TestSuffixes):
     return row[place], place - first[row[place]], which, matched
 
 
-def _items_in_blocks(benchmark: DataFrame, item_id: str, text: str, block_bytes: int) -> Iterator[list]:
+def _items_in_blocks(benchmark: DataFrame, item_id: str, text: str, block_bytes: int) -> Iterator[tuple[list, bool]]:
+    """The benchmark's items a block at a time, and whether it is the last."""
     items = benchmark.select(F.col(item_id).cast("string").alias("i"), F.col(text).alias("t")) \
         .where("i is not null and t is not null")
     total = items.agg(F.sum(F.octet_length("t"))).first()[0] or 0
     blocks = 1 + total // block_bytes
     for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("i"), F.lit(blocks)) == block).orderBy("i", "t").collect()
+        yield items.where(F.pmod(F.xxhash64("i"), F.lit(blocks)) == block).orderBy("i", "t").collect(), block == blocks - 1
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -166,11 +168,11 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
     """
     kind = docs.schema[doc_id].dataType.simpleString()
     source = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text"))
-    blocks = list(_items_in_blocks(benchmark, item_id, item_text, block_bytes))
-    for k, block in enumerate(blocks):
+    for block, last in _items_in_blocks(benchmark, item_id, item_text, block_bytes):
         test = TestSuffixes([r.i for r in block], [r.t for r in block], window_words)
-        last = k == len(blocks) - 1
         source = source.mapInArrow(_scan(test, last), f"doc {kind}, {_FOUND}" + ("" if last else ", text string, hit binary"))
+        if not last:  # written before the next block is collected, so that the driver need not hold them all
+            source = materialize(source)
     return source.withColumnRenamed("doc", doc_id)
 
 

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from adlens.llm import decontamination
 from adlens.llm.decontamination import benchmark_hits, contaminated_documents, remove_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -84,3 +85,20 @@ def test_job_on_tables(spark, sf0001):
     got = contaminated_documents(spark, sf0001).collect()
     assert {r.doc_id: (r.n_words, r.n_hit, r.n_items, r.contaminated) for r in got} == want
     assert any(r.contaminated for r in got)
+
+
+def test_blocks_are_collected_one_after_the_other(spark, monkeypatch):
+    steps, collect, write = [], decontamination._items_in_blocks, decontamination.materialize
+
+    def collected(*args):
+        for block in collect(*args):
+            steps.append("collect")
+            yield block
+
+    monkeypatch.setattr(decontamination, "_items_in_blocks", collected)
+    monkeypatch.setattr(decontamination, "materialize", lambda df: steps.append("write") or write(df))
+    items = [(str(i), " ".join(f"w{i}x{k}" for k in range(20))) for i in range(9)]
+    docs = spark.createDataFrame([(i, f"a {t} b") for i, (_, t) in enumerate(items)], "doc_id long, text string")
+    hits = decontamination.benchmark_hits(docs, spark.createDataFrame(items, "item_id string, text string"), block_bytes=400)
+    assert {r.doc_id: r.item_ids for r in hits.collect()} == {i: [str(i)] for i in range(9)}
+    assert len(steps) > 3 and steps == ["collect", "write"] * (len(steps) // 2) + ["collect"]
