@@ -13,13 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+REQUEST, DISPLAY, CLICK = 1, 2, 3  # values of requestmode
+
+
 def num(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(0))
 
 
 def _request(min_node: int) -> Column:
     node = num("processnode")
-    return (num("requestmode") == 1) & (node >= min_node) & (node <= 3)
+    return (num("requestmode") == REQUEST) & (node >= min_node) & (node <= 3)
 
 
 def raw_request() -> Column:
@@ -36,7 +39,7 @@ def ad_request() -> Column:
 
 def kpi_valid_request() -> Column:
     """The KPI report's valid request: any processnode from 2 up."""
-    return (num("requestmode") == 1) & (num("processnode") >= 2)
+    return (num("requestmode") == REQUEST) & (num("processnode") >= 2)
 
 
 def bid() -> Column:

@@ -89,3 +89,24 @@ def with_geohash(df: DataFrame, lat: str, lon: str, out: str = "geohash",
     if when is not None:
         text = F.when(when, text)
     return staged.withColumn(out, text).drop(gx, gy, gc)
+
+
+def with_cell_centre(df: DataFrame, cell: str, precision: int = 8,
+                     lat: str = "cell_lat", lon: str = "cell_lon") -> DataFrame:
+    """Add the centre of geohash cells of ``precision`` characters."""
+    total, lon_bits, lat_bits = _bits(precision)
+    code = None
+    for i in range(precision):
+        digit = F.shiftleft((F.instr(F.lit(GEOHASH_ALPHABET), F.substring(cell, i + 1, 1)) - 1).cast("long"), total - 5 * (i + 1))
+        code = digit if code is None else code.bitwiseOR(digit)
+
+    def centre(low: float, span: float, bits: int, top: int) -> Column:
+        index = None
+        for j in range(bits):  # from the highest bit
+            bit = F.shiftleft(F.shiftright("_code", top - 2 * j).bitwiseAND(F.lit(1)).cast("long"), bits - 1 - j)
+            index = bit if index is None else index.bitwiseOR(bit)
+        return F.lit(low) + (index + 0.5) * (span / (1 << bits))
+
+    return (df.withColumn("_code", code)
+            .withColumns({lon: centre(-180.0, 360.0, lon_bits, total - 1), lat: centre(-90.0, 180.0, lat_bits, total - 2)})
+            .drop("_code"))

@@ -168,3 +168,26 @@ def merge_identity_records(records: DataFrame) -> DataFrame:
     return (names.join(tag_sums, "group_label", "left")
             .select("group_label", "names",
                     F.coalesce(F.col("tags"), F.create_map().cast("map<string,bigint>")).alias("tags")))
+
+
+def update_persons(persons: DataFrame, new_events: DataFrame) -> DataFrame:
+    """(id, previous_person_id, person_id): the stored ``persons`` (id,
+    person_id) brought up to date from new events alone.
+
+    Each new event links the persons that its IDs belonged to; an ID that is
+    new counts as a person of its own.  Components are searched among the
+    persons linked in this way only, so the others cost one lookup.  As a
+    person is named by its least ID, the result equals a full run.  New IDs
+    have no ``previous_person_id``.
+    """
+    known = persons.select("id", F.col("person_id").alias("previous_person_id"))
+    stars = materialize(co_occurrence_stars(new_events).distinct())
+    ids = materialize(stars.select(F.col("dst").alias("id")).distinct().join(known, "id", "left"))
+    label = F.coalesce("previous_person_id", "id")
+    end = lambda side: ids.select(F.col("id").alias(side), label.alias(f"{side}_person"))
+    links = stars.join(end("src"), "src").join(end("dst"), "dst").select("src_person", "dst_person")
+    merged = materialize(connected_components(links, src="src_person", dst="dst_person"))
+    everyone = known.unionByName(ids.where(F.col("previous_person_id").isNull()))
+    merged = merged.select(F.col("id").alias("label"), "component")
+    return (everyone.withColumn("label", label).join(merged, "label", "left")
+            .select("id", "previous_person_id", F.coalesce("component", "label").alias("person_id")))

@@ -102,3 +102,21 @@ def graph_component_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes = read_table(spark, tables_dir, "graph_nodes")
     members = component_members(nodes, read_table(spark, tables_dir, "graph_edges"))
     return members.select("component", "id", "name", F.col("age").cast("int").alias("age"))
+
+
+def person_components_update(spark: SparkSession, tables_dir: str, day: str = "2026-03-07",
+                             store: str | None = None, out: str | None = None) -> DataFrame:
+    """Bring stored persons up to date from the events since ``day``.
+
+    ``store`` holds (id, person_id) as of the day before; without it, it is
+    made from the older events first.  The new store is written to ``out``,
+    and what has changed shows in ``previous_person_id``.
+    """
+    log = ad_log(spark, tables_dir)
+    is_new = F.coalesce(F.col("requestdate") >= day, F.lit(False))
+    if store is None:
+        store = work_path(spark, "persons")
+        I.identity_components(log.where(~is_new)).write.parquet(store)
+    out = out or work_path(spark, "persons")
+    I.update_persons(spark.read.parquet(store), log.where(is_new)).write.parquet(out)
+    return spark.read.parquet(out)

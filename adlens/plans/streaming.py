@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adlens.plans.tags import Dictionaries
 from adlens.session import work_path
+from adlens.sources.ad_log import read_ad_log
 from adlens.sources.tables import table_path
 from adlens.streaming import log_stream as S
+from adlens.streaming.distinct_events import read_log_stream, start_distinct_events
 
 
 def _run(spark: SparkSession, tables_dir: str, name: str, aggregation,
@@ -63,3 +65,13 @@ def streaming_user_profiles(spark: SparkSession, tables_dir: str, state_dir: str
     d = Dictionaries(spark, tables_dir)
     build = S.user_profiles(d.stop_words, d.app_dict, d.district_cells)
     return _run(spark, tables_dir, "streaming_user_profiles", build, state_dir, max_files_per_trigger)
+
+
+def streaming_distinct_events(spark: SparkSession, tables_dir: str, max_delay: str = "7 days", state_dir: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """The log's events without re-delivered copies; all columns are written to ``state_dir``/out."""
+    state = state_dir or work_path(spark, "streaming_distinct_events")
+    log = read_log_stream(spark, table_path(tables_dir, "ad_log"), max_files_per_trigger)
+    out = os.path.join(state, "out")
+    start_distinct_events(log, out, os.path.join(state, "checkpoint"), max_delay).awaitTermination()
+    return read_ad_log(spark, out).select("sessionid", "requestdate", "requestmode", "appid")

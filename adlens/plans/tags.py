@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adlens.operators import nearby
 from adlens.operators import tags as TG
 from adlens.operators.profiles import nest_user_profiles
 from adlens.session import work_path
@@ -108,3 +109,8 @@ def user_profile_job(spark: SparkSession, tables_dir: str, out: str | None = Non
     """Whole profiling job: one record per user with its tags sorted, written as JSON lines."""
     return write_and_read_profiles(nest_user_profiles(user_profiles(spark, tables_dir)),
                                    out or work_path(spark, "user_profile_job"), fmt)
+
+
+def nearby_district_tags(spark: SparkSession, tables_dir: str, radius: float = 500.0) -> DataFrame:
+    """District tags that also reach places up to ``radius`` metres from a known map cell."""
+    return nearby.nearby_district_tags(ad_log(spark, tables_dir), read_table(spark, tables_dir, "district_cells"), radius)

@@ -38,10 +38,10 @@ def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(RAW_LINE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_as_stream_path(spark, path))
+    return reader.parquet(stream_path(spark, path))
 
 
-def _as_stream_path(spark: SparkSession, path: str) -> str:
+def stream_path(spark: SparkSession, path: str) -> str:
     """The file source treats a plain path as a folder; a single file is
     given as a one-file glob (its last character in brackets) instead."""
     if any(ch in path for ch in "*?[{"):
