@@ -39,6 +39,7 @@ PERCENT = 80
 COORDINATES = 32
 MATCHES = 16
 BLOCK_DOCUMENTS = 1000
+MERGED_AT_ONCE = 1_000_000
 
 _FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(101, COORDINATES + 101, dtype=np.uint64))
@@ -217,9 +218,39 @@ def _links_in_regions(regions: DataFrame, source: DataFrame, words: int, percent
         .applyInArrow(_join_components(percent), f"a {kind}, b {kind}")
 
 
+def _merged_in_tasks(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) as stars around the least document that each task can
+    reach with its own pairs: the same components, found in fewer rounds."""
+    def run(batches):
+        parent: dict = {}
+
+        def root(x):
+            while (up := parent[x]) != x:
+                parent[x] = x = parent[up]
+            return x
+
+        def stars():
+            ends = [(root(x), x) for x in parent]
+            parent.clear()
+            return pa.record_batch([pa.array([p[i] for p in ends], kinds[i]) for i in (0, 1)], names=["a", "b"])
+        kinds = None
+        for batch in batches:
+            kinds = batch.schema.types
+            for a, b in zip(*(c.to_pylist() for c in batch.columns)):
+                parent.setdefault(a, a)
+                parent.setdefault(b, b)
+                a, b = root(a), root(b)
+                parent[max(a, b)] = min(a, b)
+            if len(parent) > MERGED_AT_ONCE:
+                yield stars()
+        if parent:
+            yield stars()
+    return pairs.select("a", "b").where("a is not null and b is not null").mapInArrow(run, pairs.select("a", "b").schema)
+
+
 def _components_of_both(links: DataFrame, alike: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(doc, component) of each of two graphs, whose rounds run together."""
-    in_graph = lambda pairs, graph: pairs.select(
+    in_graph = lambda pairs, graph: _merged_in_tasks(pairs).select(
         *[F.struct(F.lit(graph).alias("graph"), F.col(c).alias("doc")).alias(c) for c in ("a", "b")])
     both = materialize(connected_components(in_graph(links, 0).unionByName(in_graph(alike, 1)), src="a", dst="b"))
     first, second = (both.where(F.col("id.graph") == graph).select("id.doc", F.col("component.doc").alias("component"))
@@ -232,7 +263,7 @@ def _joined_components(components: DataFrame, links: DataFrame) -> DataFrame:
     of = lambda end: components.select(F.col("doc").alias(end), F.col("component").alias(f"component_{end}"))
     between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
         *[F.coalesce(f"component_{end}", end).alias(end) for end in ("a", "b")])
-    joined = materialize(connected_components(between, src="a", dst="b"))
+    joined = materialize(connected_components(_merged_in_tasks(between), src="a", dst="b"))
     return (components.withColumnRenamed("component", "id").join(joined, "id", "full")
             .select(F.coalesce("doc", "id").alias("doc"), F.coalesce("component", "id").alias("component")))
 

@@ -6,9 +6,9 @@ suffix sorting, a sample of suffixes is named and sorted first, chosen so that
 any two equal strings of ``length`` bytes hold a sampled position at the same
 offset, and the others are settled through the sampled one that they hold.
 
-* **Sample.**  Of every ``SAMPLE_WINDOW`` neighbouring positions the one whose
-  next bytes have the least fingerprint is sampled (about one position in
-  100).  Each start of a string belongs to the first such position after it.
+* **Sample.**  Of every ``length / 2`` neighbouring positions the one whose
+  next bytes have the least fingerprint is sampled (for 400 bytes about one
+  position in 100).  Each start of a string belongs to the first such position after it.
 * **Name and sort.**  A sampled suffix is named by the bytes that all strings
   of its starts have in common.  Names found once cannot repeat and drop out.
 * **Recurse.**  Starts with one sampled position form a range.  If the bytes
@@ -36,7 +36,6 @@ from adlens.session import materialize
 from adlens.sources.tables import read_table
 
 LENGTH = 400
-SAMPLE_WINDOW = 200
 SAMPLE_BYTES = 12
 BLOCK = 16
 _KEY, _STARTS = "__text_key", "__repeated_starts"
@@ -132,10 +131,10 @@ def _cut_into_blocks(length: int):
     return run
 
 
-def repeated_starts(texts: DataFrame, length: int = LENGTH, window: int = SAMPLE_WINDOW) -> DataFrame:
+def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(key, first, last): where strings of ``length`` bytes start that also
     start elsewhere in ``texts`` (key, text)."""
-    ranges = texts.mapInArrow(_name_ranges(length, window), "name long, around long, key long, first long, more int, ahead int")
+    ranges = texts.mapInArrow(_name_ranges(length, length // 2), "name long, around long, key long, first long, more int, ahead int")
     whole, open_ranges = _settle(ranges, ["around"])
     by_text = open_ranges.groupBy("key").agg(F.collect_list(F.struct("first", "more", "ahead")).alias("ranges"))
     blocks = texts.dropDuplicates(["key"]).join(by_text, "key").select("key", "text", "ranges") \
@@ -153,8 +152,9 @@ def _with_starts(docs: DataFrame, text: str, length: int) -> DataFrame:
     """``docs`` behind a column with the repeated starts of each text."""
     keyed = docs.withColumn(_KEY, F.xxhash64(text))
     texts = keyed.select(F.col(_KEY).alias("key"), F.col(text).alias("text")).where(F.octet_length("text") >= length)
-    starts = repeated_starts(texts, length).groupBy(F.col("key").alias(_KEY)) \
-        .agg(F.collect_set(F.struct("first", "last")).alias(_STARTS))
+    # Written out, so that Spark can split the join where many rows hold one text.
+    starts = materialize(repeated_starts(texts, length).groupBy(F.col("key").alias(_KEY))
+                         .agg(F.collect_set(F.struct("first", "last")).alias(_STARTS)))
     return keyed.join(starts, _KEY, "left").select(_STARTS, *docs.columns)
 
 

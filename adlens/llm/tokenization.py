@@ -13,6 +13,7 @@ signs; :class:`WordBpe` refuses others.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
@@ -20,7 +21,7 @@ import re
 import sys
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.lexicon import Lexicon, compile_lexicon
+from adlens.session import stored
 from adlens.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -178,7 +180,35 @@ def frequent_words(docs: DataFrame, definition: str, text: str = "text", limit:
         yield out()
 
     counts = docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(limit).collect()]
+    # Written first: collected as they are, every task's best words would go to the driver.
+    return [r.word for r in stored(counts.orderBy(F.desc("n"), "word").limit(limit)).collect()]
+
+
+class _Known(dict):
+    """Results by part of a text, made when first asked for."""
+
+    def __init__(self, make: Callable[[Part], bytes | str]):
+        self._make = make
+
+    def __missing__(self, part: Part) -> bytes | str:
+        if len(self) > REMEMBERED:
+            self.clear()
+        self[part] = made = self._make(part)
+        return made
+
+
+def _encoder(docs: DataFrame, definition: str, text: str, lexicon_words: int) -> Callable[[], tuple[WordBpe, Callable[[Part], list[int]]]]:
+    """For tasks: the tokenizer and a function from a text's parts to their ids."""
+    bpe = tokenizer(definition)
+    compiled = compile_lexicon({w.encode(): bpe.merge(w.encode())
+                                for w in frequent_words(docs, definition, text, lexicon_words)})
+    shared = docs.sparkSession.sparkContext.broadcast((definition, compiled))
+
+    def load():
+        bpe, lexicon = tokenizer(shared.value[0]), Lexicon(shared.value[1])
+        return bpe, lambda part: [part] if isinstance(part, int) else [
+            i for w in map(str.encode, bpe.words(part)) for i in lexicon.get(w) or bpe.merge(w)]
+    return load
 
 
 def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids",
@@ -186,30 +216,15 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str
     """``docs`` with the token ids of each whole text in the column ``ids``
     (array of int, replacing a column of that name).  A null or empty text has
     no ids."""
-    context = docs.sparkSession.sparkContext
-    bpe = tokenizer(definition)
-    compiled = compile_lexicon({w.encode(): bpe.merge(w.encode())
-                                for w in frequent_words(docs, definition, text, lexicon_words)})
-    shared = context.broadcast((definition, compiled))
+    load = _encoder(docs, definition, text, lexicon_words)
     kept = docs.drop(ids)
     at = kept.columns.index(text)
 
     def encode(batches):
-        bpe, lexicon = tokenizer(shared.value[0]), Lexicon(shared.value[1])
-        known: dict[Part, bytes] = {}
-
-        def of(part: Part) -> bytes:
-            out = [part] if isinstance(part, int) else [
-                i for w in map(str.encode, bpe.words(part)) for i in lexicon.get(w) or bpe.merge(w)]
-            known[part] = np.array(out, np.int32).tobytes()
-            return known[part]
-
+        bpe, ids_of = load()
+        known = _Known(lambda part: np.array(ids_of(part), np.int32).tobytes())
         for batch in batches:
-            rows = []
-            for value in batch.column(at):
-                rows.append(b"".join([known[p] if p in known else of(p) for p in bpe.parts(value.as_py() or "")]))
-                if len(known) > REMEMBERED:
-                    known.clear()
+            rows = [b"".join(map(known.__getitem__, bpe.parts(value.as_py() or ""))) for value in batch.column(at)]
             ends = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
             column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), np.int32)))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=[*batch.schema.names, ids])
@@ -217,6 +232,36 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", ids: str
     return kept.mapInArrow(encode, kept.withColumn(ids, F.lit(None).cast("array<int>")).schema)
 
 
+def round_trip_digests(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text",
+                       lexicon_words: int = LEXICON_WORDS) -> DataFrame:
+    """(doc_id, n_tokens, ids_sha256, decoded_sha256): each text encoded and
+    decoded again in one task, to compare tokenizers or corpora by.
+
+    The digests are those of the decimal ids, joined by single spaces, and of
+    the text that :func:`decode_ids` gives.  A null text is empty.
+    """
+    load = _encoder(docs, definition, text, lexicon_words)
+    kind = docs.schema[doc_id].dataType.simpleString()
+
+    def run(batches):
+        bpe, ids_of = load()
+        # Both with a space before each token, so that parts can be joined as they are.
+        ids_text = _Known(lambda part: "".join([f" {i}" for i in ids_of(part)]))
+        decoded = _Known(lambda part: "".join([f" {bpe.tokens[int(i)]}" for i in ids_text[part].split()]))
+        for batch in batches:
+            rows = []
+            for value in batch.column(1):
+                parts = list(bpe.parts(value.as_py() or ""))
+                ids = "".join(map(ids_text.__getitem__, parts))
+                texts = "".join(map(decoded.__getitem__, parts))
+                rows.append((ids.count(" "), *(hashlib.sha256(t[1:].encode()).hexdigest() for t in (ids, texts))))
+            columns = list(zip(*rows)) or [()] * 3
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(columns[0], pa.int64()), *(pa.array(c, pa.string()) for c in columns[1:])],
+                                             names=[doc_id, "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(doc_id, text).mapInArrow(run, f"`{doc_id}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def decode_ids(encoded: DataFrame, definition: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """``encoded`` with the text of each row's ids in the column ``decoded``:
     the tokens joined by single spaces, as the tokenizer file (which names no
@@ -239,11 +284,4 @@ def decode_ids(encoded: DataFrame, definition: str, ids: str = "ids", decoded: s
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its number of tokens and digests of its ids and of the
     text decoded from them."""
-    definition = read_tokenizer()
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = encode_texts(docs, definition).select("doc_id", "ids")
-    joined = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return decode_ids(encoded, definition).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(joined.cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return round_trip_digests(read_table(spark, tables_dir, "documents"), read_tokenizer())
