@@ -20,6 +20,8 @@ from adlens.llm.tokenization import encode_texts, read_tokenizer
 from adlens.session import work_path
 from adlens.sources.tables import read_table
 
+PASSAGE_BYTES = 240  # 99 of 100 stretches of 50 words are longer
+
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
@@ -32,8 +34,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut out strings of 400 bytes and more that occur more than once."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Cut out passages of some 50 words and more that occur more than once."""
+    return remove_repeats(docs, length=PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
