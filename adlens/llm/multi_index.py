@@ -32,7 +32,7 @@ CELL_VECTORS = 32
 MOST_CENTROIDS = 512  # of each half
 SAMPLE = 40 * MOST_CENTROIDS  # vectors that the codebooks are learnt from
 ROUNDS = 10
-BLOCK_VECTORS = 8192
+BLOCK_VECTORS = 2048
 AUDITED = 200
 RECALL = 0.97
 KEY = ["key1", "key2"]
