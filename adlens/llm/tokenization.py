@@ -23,6 +23,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -187,10 +188,10 @@ def frequent_words(docs: DataFrame, definition: str, text: str = "text", limit:
 class _Known(dict):
     """Results by part of a text, made when first asked for."""
 
-    def __init__(self, make: Callable[[Part], bytes | str]):
+    def __init__(self, make: Callable[[Part], Any]):
         self._make = make
 
-    def __missing__(self, part: Part) -> bytes | str:
+    def __missing__(self, part: Part) -> Any:
         if len(self) > REMEMBERED:
             self.clear()
         self[part] = made = self._make(part)
@@ -245,16 +246,19 @@ def round_trip_digests(docs: DataFrame, definition: str, doc_id: str = "doc_id",
 
     def run(batches):
         bpe, ids_of = load()
-        # Both with a space before each token, so that parts can be joined as they are.
-        ids_text = _Known(lambda part: "".join([f" {i}" for i in ids_of(part)]))
-        decoded = _Known(lambda part: "".join([f" {bpe.tokens[int(i)]}" for i in ids_text[part].split()]))
+
+        def both_texts(part: Part) -> tuple[str, str]:
+            """Ids and tokens, with a space before each, so that parts can be joined as they are."""
+            ids = ids_of(part)
+            return "".join([f" {i}" for i in ids]), "".join([f" {bpe.tokens[i]}" for i in ids])
+
+        known = _Known(both_texts)
         for batch in batches:
             rows = []
             for value in batch.column(1):
-                parts = list(bpe.parts(value.as_py() or ""))
-                ids = "".join(map(ids_text.__getitem__, parts))
-                texts = "".join(map(decoded.__getitem__, parts))
-                rows.append((ids.count(" "), *(hashlib.sha256(t[1:].encode()).hexdigest() for t in (ids, texts))))
+                found = list(map(known.__getitem__, bpe.parts(value.as_py() or "")))
+                ids, decoded = ("".join(texts) for texts in zip(*found)) if found else ("", "")
+                rows.append((ids.count(" "), *(hashlib.sha256(t[1:].encode()).hexdigest() for t in (ids, decoded))))
             columns = list(zip(*rows)) or [()] * 3
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(columns[0], pa.int64()), *(pa.array(c, pa.string()) for c in columns[1:])],
                                              names=[doc_id, "n_tokens", "ids_sha256", "decoded_sha256"])
