@@ -24,7 +24,7 @@ from adlens.session import materialize
 from adlens.sources.tables import read_table
 
 DAMPING = 0.85
-TOLERANCE = 1e-4
+TOLERANCE = 0.001
 BLOCK_ABOVE = 0.05
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -79,19 +79,21 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, tole
 
     Each round a host passes ``damping`` of its trust on to the hosts it links
     to and of its distrust to the hosts that link to it, by share of links.
-    What is passed on shrinks by ``damping`` every round; it ends when no host
-    passes on more than ``tolerance``.
+    What is passed on shrinks by ``damping`` every round; it ends when all hosts
+    together pass on no more than ``tolerance`` of what the seeds held.
     """
     share = lambda of, to: links.groupBy(of).agg(F.sum("links").alias("all")).join(links, of).select(
         F.col(of).alias("host"), F.col(to).alias("to"), (damping * F.col("links") / F.col("all")).alias("share"))
     edges = materialize(share("src", "dst").withColumn("forward", F.lit(True))
                         .unionByName(share("dst", "src").withColumn("forward", F.lit(False))))
+    moving = lambda df: df.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 0.0
     passed = total = seeds
+    enough = tolerance * moving(seeds)
     while not edges.isEmpty():
         amount = lambda forward, c: F.sum(F.when(F.col("forward") == forward, F.col(c) * F.col("share")).otherwise(0.0)).alias(c)
         passed = materialize(edges.join(passed, "host").groupBy(F.col("to").alias("host"))
-                             .agg(amount(True, "trust"), amount(False, "distrust")).where(f"greatest(trust, distrust) > {tolerance}"))
-        if passed.isEmpty():
+                             .agg(amount(True, "trust"), amount(False, "distrust")))
+        if moving(passed) <= enough:
             break
         total = materialize(total.unionByName(passed).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")))
     return total

@@ -52,3 +52,10 @@ def test_propagation_is_the_matrix_series(spark):
     assert got["a"] == pytest.approx((a, 0.85 / (1 - 0.85 ** 2)), rel=1e-5)
     assert got["c"] == pytest.approx((0.85 * 0.75 * a, 0.85 * got["a"][1]), rel=1e-5)
     assert got["b"] == pytest.approx((0.85 * 0.25 * a, 1.0), rel=1e-5)
+
+
+def test_a_host_with_many_links_passes_trust_to_all(spark):
+    seeds = spark.createDataFrame([("hub", 1.0, 0.0)], "host string, trust double, distrust double")
+    links = spark.range(10_000).selectExpr("'hub' AS src", "concat('h', id) AS dst", "1L AS links")
+    got = propagate(seeds, links).where("trust > 0").count()
+    assert got == 10_001
