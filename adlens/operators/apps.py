@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.text import is_blank
+from adlens.functions.text import is_blank, not_blank
 from adlens.sources.dictionaries import parse_app_catalog
 
 
@@ -54,6 +54,20 @@ def unresolved_app_ids(ad_log: DataFrame, app_dict: DataFrame) -> DataFrame:
     return counts.join(app_dict.select("appid"), "appid", "left_anti")
 
 
+def learn_app_names(ad_log: DataFrame, dictionaries: DataFrame) -> DataFrame:
+    """(appid, app_name, events) of apps without a name in ``dictionaries``.
+
+    ``app_name`` is the one that most of the app's events carry, the smallest
+    of equally frequent ones, and ``events`` counts them.  Apps whose events
+    carry no name, and events without an app id, are left out.
+    """
+    named = ad_log.where((F.col("appid") != "") & not_blank(F.col("appname")))
+    counts = named.groupBy("appid", F.col("appname").alias("app_name")).agg(F.count(F.lit(1)).alias("events"))
+    most = counts.groupBy("appid").agg(F.min(F.struct((-F.col("events")).alias("less"), "app_name")).alias("best"))
+    known = dictionaries.where(not_blank(F.col("app_name"))).select("appid")
+    return (most.join(known, "appid", "left_anti")
+            .select("appid", "best.app_name", (-F.col("best.less")).alias("events")))
+
 
 def fill_app_names(ad_log: DataFrame, app_dict: DataFrame, missing: str | None = "unknow") -> DataFrame:
     """A blank ``appname`` becomes the dictionary name of its ``appid``, or ``missing``.

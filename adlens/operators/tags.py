@@ -18,11 +18,10 @@ Plan: one pruned scan builds, per event, one string array: fixed slots for
 the single-valued families, then the keyword tokens, alias IDs and custom
 tags; an entry's position tells its kind after a single ``posexplode``.
 Tags that need a dictionary carry their lookup key (keyword token, app id,
-geohash cell) and meet the dictionary in a left join.  When every dictionary
-is proven small the joins are broadcast per event and one aggregation sums
-the weights; otherwise entries are first summed per user and only the
-reduced rows are shuffled to the dictionaries.  Family prefixes never
-collide, so every (user_id, tag) is one row.
+geohash cell).  Entries are summed per user, and only these sums meet the
+dictionaries, in one left join with a stored table of them all, which Spark
+broadcasts or shuffles by its size.  Family prefixes never collide, so every
+(user_id, tag) is one row, and a tag's prefix tells its family.
 """
 
 from __future__ import annotations
@@ -39,6 +38,9 @@ from adlens.functions.text import is_blank, java_trim, not_blank, split_keep_inn
 from adlens.session import stored
 
 ALL_FAMILIES = ("slot", "channel", "app", "device", "region", "keyword", "district", "alias")
+# How a family's tags begin; alias tags are device IDs, which begin with none of these.
+TAG_PREFIXES = {"slot": ("LC", "LN"), "channel": ("CN",), "app": ("APP",), "device": ("D0", "DN"),
+                "region": ("ZP", "ZC"), "keyword": ("K",), "district": ("BS",)}
 MERGED_FAMILIES = ("slot", "channel", "app", "device", "region", "keyword")
 
 # Entry kinds: a finished tag, an alias ID, and three dictionary lookups.
@@ -323,6 +325,11 @@ def resolve_entries(rows: DataFrame, lookups: DataFrame | None) -> DataFrame:
             .where(F.col("tag").isNotNull()))
 
 
+def family_of(tag: str) -> str:
+    """The built-in family that a tag belongs to."""
+    return next((family for family, prefixes in TAG_PREFIXES.items() if tag.startswith(prefixes)), "alias")
+
+
 def tag_events(ad_log: DataFrame, families: Iterable[str] = ALL_FAMILIES,
                stop_words: DataFrame | None = None, app_dict: DataFrame | None = None,
                district_cells: DataFrame | None = None,

@@ -8,8 +8,8 @@ from adlens.operators import apps as A
 from adlens.operators import profiles as PR
 from adlens.plans.inputs import ad_log
 from adlens.plans.tags import tags_for
-from adlens.operators.tags import ALL_FAMILIES
-from adlens.session import work_path
+from adlens.operators.tags import ALL_FAMILIES, family_of
+from adlens.session import materialize, work_path
 from adlens.sources.dictionaries import load_app_dict, load_stopwords
 from adlens.sources.tables import read_table
 
@@ -44,6 +44,19 @@ def unresolved_app_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.unresolved_app_ids(ad_log(spark, tables_dir), load_app_dictionary(spark, tables_dir))
 
 
+def app_names_from_log(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Name apps that neither dictionary can name as most of their own events do.
+
+    Returns the learned names and writes a new snapshot of the app store that
+    holds them; names known before never change.
+    """
+    store = read_table(spark, tables_dir, "app_store")
+    learned = materialize(A.learn_app_names(ad_log(spark, tables_dir),
+                                            store.unionByName(load_app_dictionary(spark, tables_dir))))
+    A.upsert_app_dict(store, learned).write.mode("errorifexists").parquet(out or work_path(spark, "app_store"))
+    return learned
+
+
 def profile_store_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.profile_store_latest(read_table(spark, tables_dir, "profile_store"))
 
@@ -68,8 +81,11 @@ def daily_profile_store_update(spark: SparkSession, tables_dir: str, day: str =
 
 def audience_segment(spark: SparkSession, tables_dir: str, tag: str = "D00020001",
                      min_weight: int = 3) -> DataFrame:
-    """Users whose profile carries ``tag`` (default: Wi-Fi) at least ``min_weight`` times."""
-    return PR.audience_segment(tags_for(spark, tables_dir, ALL_FAMILIES), tag, min_weight)
+    """Users whose profile carries ``tag`` (default: Wi-Fi) at least ``min_weight`` times.
+
+    Only the family that the tag belongs to is built.
+    """
+    return PR.audience_segment(tags_for(spark, tables_dir, [family_of(tag)]), tag, min_weight)
 
 
 def profile_tag_reach(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -50,6 +50,12 @@ def test_user_profile_worked_case(spark):
     assert set(got) == {"IM:A1", "MC:M1"}
 
 
+def test_a_tag_tells_its_family(spark):
+    for family in TG.ALL_FAMILIES:
+        tags = {t for weights in as_dict(profile(spark, [family])).values() for t in weights}
+        assert tags and {TG.family_of(t) for t in tags} == {family}
+
+
 def test_named_apps_get_no_app_tag_and_misses_give_nothing(spark):
     stop, apps, cells = dictionaries(spark)
     rows = [dict(imei="x", appid="a1", appname="Named"), dict(imei="x", appid="zz", appname=""),
