@@ -4,7 +4,8 @@ Vectors are spread over shards of bounded size, and a task builds the graph of
 each shard (:mod:`adlens.llm.small_world`), widening its beam until an audit
 against all of the shard passes.  Every vector then asks every shard, in
 blocks, for vectors within the threshold.  Each link found is confirmed in
-double precision, and components are the unions of links.
+double precision and counted; a task passes on only as many links as join the
+same components.
 
 Equal vectors are one vector with copies, so a vector that a third of all rows
 share is indexed and asked for once.
@@ -45,47 +46,64 @@ def _build(cosine: float):
         vectors = _matrix(table["vector"])
         graph = SmallWorld.build(_unit(vectors).astype(np.float32), cosine - _MARGIN)
         return pa.table({"width": table["width"][:1], "shard": table["shard"][:1],
-                         "ids": [table["id"].combine_chunks().to_numpy()], "vectors": [vectors.astype(np.float64).ravel()],
-                         "graph": pa.array([graph.to_bytes()], pa.binary())})
+                         "nodes": [table["node"].combine_chunks().to_numpy()], "copies": [table["copies"].combine_chunks().to_numpy()],
+                         "vectors": [vectors.astype(np.float64).ravel()], "graph": pa.array([graph.to_bytes()], pa.binary())})
     return run
 
 
 def _ask(cosine: float):
+    """Each asking vector with how many it is linked to, then links that join
+    the same components as all links found: at most one for each vector."""
     def run(index: pa.Table, asked: pa.Table) -> pa.Table:
-        a, b, near = [], [], []
+        a, b, counts = [], [], []
         if len(index) and len(asked):
-            graph = SmallWorld.from_bytes(index["graph"][0].as_py())
-            ids = index["ids"].combine_chunks().flatten().to_numpy()
-            exact = _unit(index["vectors"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1))
-            own, queries = asked["id"].to_numpy(), _unit(_matrix(asked["vector"]))
-            query, found, _ = graph.within(queries.astype(np.float32), cosine - _MARGIN)
-            other = own[query] != ids[found]
-            query, found = query[other], found[other]
-            near = np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", queries[query[i:i + 65536]], exact[found[i:i + 65536]])
-                                                  for i in range(0, len(query), 65536))])
-            real = near >= cosine
-            a, b, near = own[query][real], ids[found][real], near[real]
-        return pa.table({"a": pa.array(np.minimum(a, b), pa.int64()), "b": pa.array(np.maximum(a, b), pa.int64()),
-                         "cosine": pa.array(near, pa.float64())})
+            column = lambda name: index[name].combine_chunks().flatten().to_numpy()
+            graph, nodes, copies = SmallWorld.from_bytes(index["graph"][0].as_py()), column("nodes"), column("copies")
+            exact, own, queries = _unit(column("vectors").reshape(len(nodes), -1)), asked["node"].to_numpy(), _unit(_matrix(asked["vector"]))
+            first = np.arange(len(nodes))  # of each vector's component, as far as known
+            for query, found in graph.within(queries.astype(np.float32), cosine - _MARGIN):
+                near = np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", queries[query[i:i + 65536]], exact[found[i:i + 65536]])
+                                                      for i in range(0, len(query), 65536))])
+                real = (near >= cosine) & (own[query] != nodes[found])
+                order = np.argsort(query[real], kind="stable")
+                query, found = query[real][order], found[real][order]
+                asking, at = np.unique(query, return_index=True)
+                for linked in np.split(found, at[1:]) if len(at) else []:
+                    joined = np.unique(first[linked])
+                    if len(joined) > 1:
+                        first[np.isin(first, joined)] = joined[0]
+                a.append(own[asking])
+                b.append(nodes[found[at]])
+                counts.append(np.add.reduceat(copies[found], at) if len(at) else at)
+            moved = np.flatnonzero(first != np.arange(len(nodes)))
+            a.append(nodes[moved])
+            b.append(nodes[first[moved]])
+            counts.append(np.zeros(len(moved), np.int64))
+        return pa.table({name: pa.array(np.concatenate([np.zeros(0, np.int64), *values]), pa.int64())
+                         for name, values in (("a", a), ("b", b), ("links", counts))})
     return run
 
 
 def embedding_links(vectors: DataFrame, cosine: float = COSINE, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
-    """(a, b): links a < b between the rows of ``vectors`` (id, vector), which
-    must be distinct, valid vectors with distinct ids."""
+    """(a, b, links) over the rows of ``vectors`` (node, vector, copies), which
+    must be distinct, valid vectors with distinct nodes.
+
+    ``links`` sums up, over all rows of one ``a``, to the copies of the vectors
+    that it is linked to.  The pairs a, b join the same components as all links
+    do, but are no more than the vectors that meet in a task, however many of
+    them are near each other.
+    """
     count = vectors.count()
     shards, blocks = max(1, -(-count // shard_vectors)), max(1, -(-count // BLOCK_VECTORS))
-    part = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(n)).cast("int")
-    placed = vectors.select("id", "vector", F.size("vector").alias("width"))
-    kind = vectors.schema["vector"].dataType.simpleString()
+    part = lambda n, salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(n)).cast("int")
+    placed = vectors.select("node", "vector", "copies", F.size("vector").alias("width"))
     index = materialize(placed.withColumn("shard", part(shards, 1)).groupBy("width", "shard").applyInArrow(
-        _build(cosine), "width int, shard int, ids array<long>, vectors array<double>, graph binary"))
+        _build(cosine), "width int, shard int, nodes array<long>, copies array<long>, vectors array<double>, graph binary"))
     to_ask = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = placed.withColumn("block", part(blocks, 2)).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))) \
-        .select("id", F.col("vector").cast(kind), "width", "shard", "block")
+    asked = placed.drop("copies").withColumn("block", part(blocks, 2)) \
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     keys = ("width", "shard", "block")
-    found = to_ask.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(_ask(cosine), "a long, b long, cosine double")
-    return found.select("a", "b").distinct()
+    return to_ask.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(_ask(cosine), "a long, b long, links long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, vector_id: str = "vec_id", vector: str = "embedding", cosine: float = COSINE,
@@ -96,26 +114,25 @@ def near_duplicate_vectors(vectors: DataFrame, vector_id: str = "vec_id", vector
 
     Vectors that are null, empty, all zero, or hold null or non-finite numbers
     link with nothing, nor do rows without an id; vectors of different lengths
-    never link.  Repeated rows are one vector.
+    never link.  Repeated rows are one vector; different vectors of one id are
+    judged each for itself.
     """
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     usable = F.coalesce(F.forall("vector", finite) & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull(), F.lit(False))
     rows = vectors.select(F.col(vector_id).alias("id"), F.col(vector).alias("vector")) \
-        .withColumn("class", F.when(usable, F.xxhash64("vector")))
-    members = rows.where("class is not null")
-    classes = materialize(members.groupBy("class").agg(F.min("id").alias("id"), F.first("vector").alias("vector")))
-    member_ids = materialize(members.select("class", "id").distinct())
-    sizes = member_ids.groupBy("class").agg(F.count(F.lit(1)).alias("copies")).join(classes.select("class", "id"), "class")
-    sizes = materialize(sizes.select("id", "copies"))
-    links = materialize(embedding_links(classes.select("id", "vector"), cosine, shard_vectors))
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = both.join(sizes.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("others"))
-    components = connected_components(links, src="a", dst="b")
-    summary = (classes.select("class", "id").join(sizes, "id").join(linked, "id", "left").join(components, "id", "left")
-               .select("class", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                       F.coalesce("component", "id").alias("component_id")))
+        .withColumn("node", F.when(usable, F.xxhash64("vector")))
+    members = rows.where("node is not null")
+    copies = members.select("node", "id").distinct().groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("id"))
+    nodes = materialize(members.groupBy("node").agg(F.first("vector").alias("vector")).join(copies, "node"))
+    links = materialize(embedding_links(nodes, cosine, shard_vectors))
+    linked = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("others"))
+    components = connected_components(links, src="a", dst="b").withColumnsRenamed({"id": "node"})
+    placed = materialize(nodes.drop("vector").join(linked, "node", "left").join(components, "node", "left").select(
+        "node", "id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "node").alias("component")))
+    smallest = materialize(placed.groupBy("component").agg(F.min("id").alias("component_id")))
+    summary = materialize(placed.join(smallest, "component").select("node", "n_links", "component_id"))
     component = F.coalesce("component_id", "id")
-    return rows.select("id", "class").join(summary, "class", "left").select(
+    return rows.select("id", "node").join(summary, "node", "left").select(
         F.col("id").alias(vector_id), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 

@@ -19,8 +19,8 @@ BUILD_BEAM = 48
 TOP = 256
 STEP = 4  # candidates that a query follows at once
 BATCH = 512
-AUDITED = 64
-RECALL = 0.98
+AUDITED = 512
+RECALL = 0.995
 
 
 class SmallWorld:
@@ -32,7 +32,11 @@ class SmallWorld:
     @classmethod
     def build(cls, vectors: np.ndarray, near: float) -> SmallWorld:
         """Link all vectors, then widen the beam until searches for neighbours
-        of cosine ``near`` and more pass an audit against all vectors."""
+        of cosine ``near`` and more pass an audit against all vectors.
+
+        The audit asks for directions that lie off the shard's vectors, by up to
+        the angle of ``near``, so each has a neighbour to find other than itself.
+        """
         sizes = [len(vectors)]
         while sizes[-1] > TOP:
             sizes.append(sizes[-1] // FANOUT)
@@ -43,12 +47,9 @@ class SmallWorld:
                 batch = np.arange(at, min(sizes[layer], at + max(TOP, min(at, BATCH))))
                 self._insert(layer, batch, at)
                 at = batch[-1] + 1
-        audited = vectors[:: max(1, len(vectors) // AUDITED)]
-        truth = audited @ vectors.T >= near
-        while self.beam < len(vectors):
-            query, found, _ = self.within(audited, near)
-            if truth[query, found].sum() >= RECALL * truth.sum():
-                break
+        audited = _beside(vectors[:AUDITED], near)
+        real = np.count_nonzero(audited @ vectors.T >= near)
+        while self.beam < len(vectors) and sum(len(q) for q, _ in self.within(audited, near)) < RECALL * real:
             self.beam *= 2
         return self
 
@@ -136,27 +137,26 @@ class SmallWorld:
         return ids, near
 
     def within(self, queries: np.ndarray, near: float):
-        """(query, vector, cosine) of all pairs found with that cosine at least.
+        """The (queries, vectors) of pairs found with that cosine at least, in
+        batches; all pairs of a query are in one batch.
 
         A query whose whole beam is that near looks again with a beam twice as
-        wide; once the beam would take in much of the shard, with all of it.
+        wide; once that would take in much of the shard, with all of it.
         """
-        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))]
         size = len(self.vectors)
         for at in range(0, len(queries), BATCH):
             rows, beam = np.arange(at, min(at + BATCH, len(queries))), self.beam
-            start = self._enter(0, queries[rows], size)
-            while len(rows) and beam * FANOUT < size:
+            start, out = self._enter(0, queries[rows], size), []
+            while len(rows) and (beam == BUILD_BEAM or beam * FANOUT < size):
                 ids, cosines = self._search(0, queries[rows], start, beam, size)
                 full = cosines[:, -1] >= near
                 q, c = np.nonzero((cosines >= near) & ~full[:, None])
-                out.append((rows[q], ids[q, c], cosines[q, c]))
+                out.append((rows[q], ids[q, c]))
                 rows, start, beam = rows[full], ids[full, :STEP], beam * 2
             if len(rows):
-                cosines = queries[rows] @ self.vectors.T
-                q, c = np.nonzero(cosines >= near)
-                out.append((rows[q], c, cosines[q, c]))
-        return tuple(np.concatenate(c) for c in zip(*out))
+                q, c = np.nonzero(queries[rows] @ self.vectors.T >= near)
+                out.append((rows[q], c))
+            yield tuple(np.concatenate(c) for c in zip(*out))
 
     def to_bytes(self) -> bytes:
         out = io.BytesIO()
@@ -169,6 +169,16 @@ class SmallWorld:
         return cls(vectors, layers, int(beam))
 
 
+def _beside(vectors: np.ndarray, near: float) -> np.ndarray:
+    """Unit vectors in random directions from the given ones, with cosines from ``near`` to 1."""
+    random = np.random.default_rng(0)
+    away = random.normal(size=vectors.shape)
+    away -= np.einsum("ij,ij->i", away, vectors)[:, None] * vectors
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    cosine = random.uniform(near, 1, (len(vectors), 1))
+    return (cosine * vectors + np.sqrt(1 - cosine ** 2) * away).astype(np.float32)
+
+
 def _once(ids: np.ndarray) -> np.ndarray:
     """Each row's ids with repeats turned to -1."""
     ids = np.sort(ids.astype(np.int64), axis=1)

@@ -28,7 +28,7 @@ def test_search_finds_near_vectors():
     x[100:160] = x[0] + r.normal(size=(60, 32)) * 0.1
     x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)[r.permutation(3000)]
     graph = SmallWorld.from_bytes(SmallWorld.build(x, 0.9).to_bytes())
-    query, found, _ = graph.within(x, 0.9)
+    query, found = (np.concatenate(c) for c in zip(*graph.within(x, 0.9)))
     truth = x @ x.T >= 0.9
     assert truth[query, found].all() and len(set(zip(query, found))) == len(query) >= 0.95 * truth.sum()
 
@@ -46,6 +46,24 @@ def test_job_on_tables(spark, sf001):
     assert np.mean([got[i] == want[i] for i in want]) > 0.95
 
 
+def test_shards_of_thousands_and_a_large_group(spark):
+    r = np.random.default_rng(2)
+    x = r.normal(size=(9000, 24))
+    x[3000:6000] = x[:3000] + r.normal(size=(3000, 24)) * 0.2
+    x[6000:7000] = x[0] + r.normal(size=(1000, 24)) * 0.2
+    vectors = [(i, v) for i, v in enumerate(x.tolist())]
+    got = near_duplicate_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), shard_vectors=3000)
+    got, want = {r.vec_id: (r.n_links, r.component_id) for r in got.collect()}, expected(vectors)
+    assert max(n for n, _ in want.values()) > 900
+    assert np.mean([got[i] == want[i] for i in want]) > 0.98
+
+
+def test_one_id_with_two_vectors(spark):
+    rows = [("b", [1.0, 0.0]), ("b", [0.0, 1.0]), ("a", [0.1, 1.0])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id string, embedding array<float>")).collect()
+    assert sorted(map(tuple, got)) == [("a", 1, "a", True), ("b", 0, "b", True), ("b", 1, "a", False)]
+
+
 @pytest.mark.parametrize("shard_vectors", [4, 1000])
 def test_odd_rows(spark, shard_vectors):
     nan, inf = float("nan"), float("inf")
