@@ -16,6 +16,7 @@ import numpy as np
 FANOUT = 16
 LINKS = 24
 BUILD_BEAM = 48
+FIRST_BEAM = 16  # of searches, before the audit
 TOP = 256
 STEP = 4  # candidates that a query follows at once
 BATCH = 512
@@ -40,7 +41,7 @@ class SmallWorld:
         sizes = [len(vectors)]
         while sizes[-1] > TOP:
             sizes.append(sizes[-1] // FANOUT)
-        self = cls(vectors, [np.full((n, LINKS), -1, np.int32) for n in sizes], BUILD_BEAM)
+        self = cls(vectors, [np.full((n, LINKS), -1, np.int32) for n in sizes], FIRST_BEAM)
         for layer in range(len(sizes) - 1, -1, -1):
             at = 0
             while at < sizes[layer]:
@@ -140,19 +141,19 @@ class SmallWorld:
         """The (queries, vectors) of pairs found with that cosine at least, in
         batches; all pairs of a query are in one batch.
 
-        A query whose whole beam is that near looks again with a beam twice as
+        A query whose whole beam is that near looks again with a beam four times as
         wide; once that would take in much of the shard, with all of it.
         """
         size = len(self.vectors)
         for at in range(0, len(queries), BATCH):
             rows, beam = np.arange(at, min(at + BATCH, len(queries))), self.beam
             start, out = self._enter(0, queries[rows], size), []
-            while len(rows) and (beam == BUILD_BEAM or beam * FANOUT < size):
+            while len(rows) and (beam == FIRST_BEAM or beam * FANOUT < size):
                 ids, cosines = self._search(0, queries[rows], start, beam, size)
                 full = cosines[:, -1] >= near
                 q, c = np.nonzero((cosines >= near) & ~full[:, None])
                 out.append((rows[q], ids[q, c]))
-                rows, start, beam = rows[full], ids[full, :STEP], beam * 2
+                rows, start, beam = rows[full], ids[full, :STEP], beam * 4
             if len(rows):
                 q, c = np.nonzero(queries[rows] @ self.vectors.T >= near)
                 out.append((rows[q], c))
