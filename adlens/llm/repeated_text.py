@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.text_arrays import SLICE_BYTES, Fingerprints, mix, signed, slices
-from adlens.session import materialize
+from adlens.session import stored
 from adlens.sources.tables import read_table
 
 LENGTH = 400
@@ -95,14 +95,14 @@ def _name_ranges(length: int, window: int):
 def _settle(rows: DataFrame, around: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split named rows into those that repeat as a whole and those, one of
     each kind, that share a name with rows of other surroundings."""
-    names = materialize(rows.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name"))
-    shared = materialize(rows.join(names, "name"))
+    names = stored(rows.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("name"))
+    shared = stored(rows.join(names, "name"))
     place = [c for c in rows.columns if c not in ("name", *around)]
-    kinds = materialize(shared.groupBy("name", *around).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*place)).alias("at")))
+    kinds = stored(shared.groupBy("name", *around).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*place)).alias("at")))
     whole = shared.join(kinds.where("n > 1").select("name", *around), ["name", *around])
     mixed = kinds.groupBy("name").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")) \
         .where("kinds > 1 and least = 1").select("name")
-    return whole, kinds.join(materialize(mixed), "name").select("name", *around, "at.*")
+    return whole, kinds.join(stored(mixed), "name").select("name", *around, "at.*")
 
 
 def _cut_into_blocks(length: int):
@@ -139,10 +139,10 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     by_text = open_ranges.groupBy("key").agg(F.collect_list(F.struct("first", "more", "ahead")).alias("ranges"))
     blocks = texts.dropDuplicates(["key"]).join(by_text, "key").select("key", "text", "ranges") \
         .mapInArrow(_cut_into_blocks(length), "name long, edges binary, low int, high int, key long, first long")
-    whole_blocks, open_blocks = _settle(materialize(blocks), ["edges", "low", "high"])
-    singles = materialize(open_blocks.select("name", "edges", "key", "first", F.explode(F.sequence("low", "high")).alias("i")).select(
+    whole_blocks, open_blocks = _settle(stored(blocks), ["edges", "low", "high"])
+    singles = stored(open_blocks.select("name", "edges", "key", "first", F.explode(F.sequence("low", "high")).alias("i")).select(
         "name", F.substring("edges", F.col("i") + 1, F.lit(BLOCK - 1)).alias("edge"), "i", "key", (F.col("first") + F.col("i")).alias("first")))
-    twice = materialize(singles.groupBy("name", "edge", "i").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    twice = stored(singles.groupBy("name", "edge", "i").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     return (whole.select("key", "first", (F.col("first") + F.col("more")).alias("last"))
             .unionByName(whole_blocks.select("key", (F.col("first") + F.col("low")).alias("first"), (F.col("first") + F.col("high")).alias("last")))
             .unionByName(singles.join(twice, ["name", "edge", "i"]).select("key", "first", F.col("first").alias("last"))))
@@ -153,7 +153,7 @@ def _with_starts(docs: DataFrame, text: str, length: int) -> DataFrame:
     keyed = docs.withColumn(_KEY, F.xxhash64(text))
     texts = keyed.select(F.col(_KEY).alias("key"), F.col(text).alias("text")).where(F.octet_length("text") >= length)
     # Written out, so that Spark can split the join where many rows hold one text.
-    starts = materialize(repeated_starts(texts, length).groupBy(F.col("key").alias(_KEY))
+    starts = stored(repeated_starts(texts, length).groupBy(F.col("key").alias(_KEY))
                          .agg(F.collect_set(F.struct("first", "last")).alias(_STARTS)))
     return keyed.join(starts, _KEY, "left").select(_STARTS, *docs.columns)
 
