@@ -3,8 +3,9 @@
 Texts are compared as words: lower-case letters and digits with single spaces
 between them.  Each license has a name as people write it; rules are that name
 in each of the phrases in which notices use it, and the license's own texts:
-its standard header, what it grants, its title line and its web addresses.  The
-most telling rules come first.  A rule runs only on texts that hold its license's keyword.  Where
+its standard header, what it grants, its title line and its web addresses.  A
+license given in full is one notice from its title to its last words, so other
+licenses that it mentions give no label.  The most telling rules come first.  A rule runs only on texts that hold its license's keyword.  Where
 notices overlap, one that lies inside another of a rule at least as strong is
 dropped ("gnu general public license version 3" is not also version-less GPL).
 Plain phrases are labels of their own and are never dropped.
@@ -171,6 +172,34 @@ TEXTS = [
     *((0.75, label, keyword, pattern) for label, keyword, pattern in LICENSES if keyword == "creative commons"),
 ]
 
+_GNU_TITLE = r"gnu {} license version (?P<v>{})(?: [0-9]+)? [a-z]+ [0-9]{{4}} copyright"
+_BSD_START = (r"redistribution and use in source and binary forms with or without modification are permitted "
+              r"provided that the following conditions are met")
+_BSD_END = "possibility of such damage"
+_END_OF_TERMS = r"end of terms and conditions(?: (?:appendix )?how to apply these terms to your new {} .{{0,5000}}?(?:{}))?"
+#: Whole licenses: label, keyword, first words, last words, most bytes between.
+#: The bound is above the license's own length, so that a title without its
+#: text does not reach for the end of another license.
+WHOLE_TEXTS = [
+    ("gpl", "end of terms", _GNU_TITLE.format("general public", "[123]"), _END_OF_TERMS.format(
+        "programs", r"instead of this license(?: but first please read https? www gnu org [a-z]+ why not lgpl html)?|that s all there is to it"), 36_000),
+    ("agpl", "end of terms", _GNU_TITLE.format("affero general public", "3"),
+     _END_OF_TERMS.format("programs", r"follow the gnu agpl see https? www gnu org licenses"), 36_000),
+    ("lgpl", "end of terms", _GNU_TITLE.format("(?:lesser|library) general public", "2 1|2"),
+     _END_OF_TERMS.format("libraries", "that s all there is to it"), 28_000),
+    ("lgpl", "gnu lesser", _GNU_TITLE.format("lesser general public", "3"), "choose that version for the library", 9_000),
+    ("gfdl", "free documentation", _GNU_TITLE.format("free documentation", "1 [123]"),
+     "gnu general public license to permit their use in free software", 25_000),
+    ("mpl", "mozilla", r"mozilla public license version (?P<v>2 0) 1 definitions",
+     "incompatible with secondary licenses as defined by the mozilla public license v 2 0", 16_000),
+    ("mpl", "mozilla", r"mozilla public license version (?P<v>1 [01]) 1 definitions", "original code source code for your modifications", 25_000),
+    ("cc0", "cc0", r"cc0 (?P<v>1 0) universal", "with respect to this cc0 or use of the work", 8_000),
+    ("artistic-1.0", "artistic", r"(?:the )?artistic license preamble", r"merchant[ai]bility and fitness for a particular purpose", 8_000),
+    ("bsd-4-clause", "advertising materials", _BSD_START + r" .{0,700}?all advertising materials mentioning", _BSD_END, 2_000),
+    ("bsd-3-clause", "endorse or promote", _BSD_START + r" .{0,700}?(?:neither )?the names? of [^ ]+ (?:[^ ]+ ){0,40}?"
+     r"(?:may|may not) be used to endorse or promote", _BSD_END, 2_000),
+]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -181,10 +210,12 @@ class Rule:
 
 
 def license_rules() -> list[Rule]:
-    """Every license in every notice, and the licenses' texts, strongest first."""
+    """Whole licenses, parts of their texts, and every license in every notice,
+    strongest first."""
+    whole = [(1.0, label, keyword, rf"{first} .{{0,{most}}}?{last}") for label, keyword, first, last, most in WHOLE_TEXTS]
     named = [(sure, label, keyword, notice.format(f"(?:{name})")) for sure, notice in NOTICES for label, keyword, name in LICENSES]
     return [Rule(label, keyword.encode(), re.compile(rf"(?<![^ ])(?:{pattern})(?![^ ])".encode()), sure)
-            for sure, label, keyword, pattern in sorted(TEXTS + named, key=lambda r: -r[0])]
+            for sure, label, keyword, pattern in sorted(whole + TEXTS + named, key=lambda r: -r[0])]
 
 
 _AS_WORDS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20

@@ -59,6 +59,29 @@ def test_license_texts(text, label):
     assert {f[0] for f in find_licenses(words, RULES)} == {label}
 
 
+@pytest.mark.parametrize("name,label", [
+    ("Apache-2.0", "apache-2.0"), ("Artistic", "artistic-1.0"), ("BSD", "bsd-3-clause"), ("CC0-1.0", "cc0-1.0"),
+    ("GFDL-1.2", "gfdl-1.2"), ("GFDL-1.3", "gfdl-1.3"), ("GPL-1", "gpl-1"), ("GPL-2", "gpl-2"), ("GPL-3", "gpl-3"),
+    ("LGPL-2", "lgpl-2"), ("LGPL-2.1", "lgpl-2.1"), ("LGPL-3", "lgpl-3"), ("MPL-1.1", "mpl-1.1"), ("MPL-2.0", "mpl-2.0"),
+])
+def test_whole_licenses(name, label):
+    """A license in full has its own label only, whatever others it mentions."""
+    path = os.path.join("/usr/share/common-licenses", name)  # where Debian keeps them
+    if not os.path.exists(path):
+        pytest.skip("this system has no license texts")
+    with open(path, encoding="utf-8") as f:
+        words = " ".join(re.findall("[a-z0-9]+", f.read().lower()))
+    assert {f[0] for f in find_licenses(words.encode(), RULES)} == {label}
+    both = f"{words} this file is licensed under the mit license and that one on these terms {words}"
+    assert {f[0] for f in find_licenses(both.encode(), RULES)} == {label, "mit"}
+
+
+def test_title_without_its_text():
+    title = "gnu general public license version 2 june 1991 copyright c 1989 "
+    found = find_licenses((title + "word " * 9000 + "licensed under the mit license end of terms and conditions").encode(), RULES)
+    assert {f[0] for f in found} == {"gpl-2", "mit"}
+
+
 def test_hundreds_of_rules():
     assert len(RULES) > 200 and all(a.confidence >= b.confidence for a, b in zip(RULES, RULES[1:]))
 
