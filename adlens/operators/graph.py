@@ -16,6 +16,9 @@ third of all edges never gathers its neighbour list in one task: ``min`` is
 combined map-side, and the minima are written out before they are joined,
 because adaptive execution splits a skewed join only if neither side is an
 aggregate.
+Most vertices of a graph of device IDs have no larger neighbour.  They are
+taken out first, so the rounds only carry the centres that others hang on.
+
 The graph converges to stars whose centres are the component minima, which
 is checked exactly each round (every node has at most one parent and no
 parent has one).  Rounds are O(log² n) in theory and few in practice; each
@@ -30,7 +33,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adlens.session import checkpoint_dir, materialize
+from adlens.session import checkpoint_dir, materialize, stored
+
 
 def _oriented_with_loops(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """(a, b) with a >= b for every input pair without NULL ends, deduplicated.
@@ -42,6 +46,27 @@ def _oriented_with_loops(edges: DataFrame, src: str, dst: str) -> DataFrame:
     return e.select(F.greatest("s", "d").alias("a"), F.least("s", "d").alias("b")).distinct()
 
 
+def _least_neighbours(pairs: DataFrame) -> DataFrame:
+    """(a, m, centre): every vertex with the least of itself and its smaller
+    neighbours, and whether it has a larger neighbour."""
+    ends = pairs.select(F.inline(F.array(
+        F.struct(F.col("a"), F.col("b"), F.lit(False).alias("centre")),
+        F.struct(F.col("b").alias("a"), F.col("b"), (F.col("a") != F.col("b")).alias("centre")))))
+    return ends.groupBy("a").agg(F.min("b").alias("m"), F.max("centre").alias("centre"))
+
+
+def _centre_links(pairs: DataFrame, least: DataFrame) -> DataFrame:
+    """Links among centres alone that join them as ``pairs`` do.
+
+    A vertex without larger neighbours only holds its smaller ones together:
+    these are linked to the least of them, and the vertex goes where that goes.
+    """
+    others = (pairs.where(F.col("a") != F.col("b")).join(least.select("a", "m"), "a").where(F.col("b") != F.col("m"))
+              .select(F.col("b").alias("a"), F.col("m").alias("b")))
+    own = least.where(F.col("centre") & (F.col("a") != F.col("m"))).select("a", F.col("m").alias("b"))
+    return others.unionByName(own).distinct()
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     mins = materialize(e.groupBy(F.col("a").alias("u")).agg(F.min("b").alias("m")))
     # Duplicates are left for the small-star step, which removes them.
@@ -76,10 +101,11 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     one of their component, so the rounds end.
     """
     checkpoint_dir(edges.sparkSession)  # fail early without a shared folder
-    # The input (often an explode over a large scan) is read once: both the
-    # rounds and the final vertex list start from this copy.
-    pairs = _oriented_with_loops(edges, src, dst).checkpoint()
-    e = pairs.where(F.col("a") != F.col("b"))
+    # The input (often an explode over a large scan) is read once: all later
+    # steps start from this copy.
+    pairs = stored(_oriented_with_loops(edges, src, dst))
+    least = stored(_least_neighbours(pairs))
+    e = materialize(_centre_links(pairs, least))
     # A star forest is a fixed point of both steps, so testing after each
     # round (never before the first) only costs one extra round at most.
     while True:
@@ -87,13 +113,13 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         if _is_star_forest(e):
             break
 
-    ends = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
-    if vertices is not None:
-        ends = ends.unionByName(vertices.select(F.col(vertex_id).alias("id")))
-    all_ids = ends.where(F.col("id").isNotNull()).distinct()
-    labels = e.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    return (all_ids.join(labels, "id", "left")
-            .select("id", F.coalesce(F.col("component"), F.col("id")).alias("component")))
+    labels = stored(e.select(F.col("a").alias("m"), F.col("b").alias("component")))
+    found = least.join(labels, "m", "left").select(F.col("a").alias("id"), F.coalesce("component", "m").alias("component"))
+    if vertices is None:
+        return found
+    all_ids = (found.select("id").unionByName(vertices.select(F.col(vertex_id).alias("id")))
+               .where(F.col("id").isNotNull()).distinct())
+    return all_ids.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def attach_components(records: DataFrame, components: DataFrame, on: str,

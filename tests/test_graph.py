@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from adlens.operators.graph import component_members, connected_components
+from adlens.operators.graph import _centre_links, _least_neighbours, component_members, connected_components
 from adlens.operators.identity import merge_identity_records
 from adlens.sources.identity_records import read_identity_records
 
@@ -87,3 +87,12 @@ def test_identity_records_merge(spark):
     merged = {r["group_label"]: (r["names"], r["tags"]) for r in merge_identity_records(read_identity_records(lines)).collect()}
     assert merged == {"a": (["a", "b", "c"], {"film": 5, "music": 1}), "d": (["d"], {"sport": 1}),
                       "e": (["e"], {"x": 3})}
+
+
+def test_rounds_carry_centres_only(spark):
+    # Ten centres, each with a hundred vertices of its own, and one vertex that joins two centres.
+    edges = [(1000 * c + i, c) for c in range(1, 11) for i in range(100)] + [(5000, 2)]
+    pairs = spark.createDataFrame(edges, "a bigint, b bigint")
+    assert [tuple(r) for r in _centre_links(pairs, _least_neighbours(pairs)).collect()] == [(5, 2)]
+    got = components(spark, [], edges)
+    assert got[5] == got[5099] == 2 and len(set(got.values())) == 9 and len(got) == 1010
