@@ -165,3 +165,14 @@ def test_new_store_without_seed(spark, scratch_dir):
     prof = spark.createDataFrame([("IM:A1", "K1", 2)], "user_id string, tag string, weight bigint")
     got = store_daily_profiles(os.path.join(scratch_dir, "new"), prof, "2026-03-07").collect()
     assert [(r.user_id, str(r.day), r.tags) for r in got] == [("IM:A1", "2026-03-07", "K1:2")]
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_profiles_are_dealt_by_user(spark):
+    profiles = TG.tag_events(typed_rows(spark, [dict(imei="A1", keywords="news")]), ["keyword"])
+    persons = spark.createDataFrame([("IM:A1", "P")], "user_id string, person_id string")
+    assert shuffles(profiles.groupBy("user_id").count()) == shuffles(profiles)
+    assert shuffles(profiles.join(persons.hint("merge"), "user_id")) == shuffles(profiles) + 1
