@@ -52,7 +52,7 @@ def co_occurrence_stars(ad_log: DataFrame, exclude_ids: DataFrame | None = None)
     star = lambda sets: (sets.select(F.array_min("ids").alias("src"), F.explode_outer("ids").alias("dst"))
                          .where(F.col("dst").isNotNull()))
     if exclude_ids is None:
-        return star(_id_sets(ad_log, None))
+        return star(events_with_ids(ad_log))  # repeats go with the links' own
     lone = (events_with_ids(ad_log).select(F.explode_outer("ids").alias("id")).distinct()
             .join(exclude_ids.select("id"), "id", "left_semi"))
     return star(_id_sets(ad_log, exclude_ids)).unionByName(lone.select(F.col("id").alias("src"), F.col("id").alias("dst")))

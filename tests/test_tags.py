@@ -176,3 +176,9 @@ def test_profiles_are_dealt_by_user(spark):
     persons = spark.createDataFrame([("IM:A1", "P")], "user_id string, person_id string")
     assert shuffles(profiles.groupBy("user_id").count()) == shuffles(profiles)
     assert shuffles(profiles.join(persons.hint("merge"), "user_id")) == shuffles(profiles) + 1
+
+
+def test_links_of_events_are_shuffled_once(spark):
+    from adlens.operators.identity import co_occurrence_stars
+    stars = co_occurrence_stars(typed_rows(spark, [dict(imei="A1", mac="M1"), dict(imei="A1", mac="M1")])).distinct()
+    assert shuffles(stars) == 1 and sorted(map(tuple, stars.collect())) == [("IM:A1", "IM:A1"), ("IM:A1", "MC:M1")]
