@@ -3,7 +3,9 @@
 Steps run in dependency order and hand data to each other through the files
 they write, as the separate jobs of a scheduled pipeline would:
 
-1. ingest the raw lines into the typed log, partitioned by province and city;
+1. ingest the raw lines into the typed log, partitioned by province and city
+   (the later steps read a copy of it in few files, as each would otherwise
+   open one file or more for every city);
 2. refresh the app store from the mapping file and the district store from
    the new log's coordinates and the stored geocoder answers;
 3. write the region count (JSON), region funnel and app funnel (text) reports;
@@ -27,7 +29,7 @@ from adlens.operators import tags as TG
 from adlens.plans.inputs import ingested_log
 from adlens.session import work_path
 from adlens.sinks.writers import (
-    write_ad_log_partitioned, write_delimited_report, write_json_report, write_profiles,
+    write_ad_log, write_ad_log_partitioned, write_delimited_report, write_json_report, write_profiles,
 )
 from adlens.schema import AD_LOG_COLUMNS
 from adlens.sources.ad_log import read_ad_log
@@ -46,8 +48,10 @@ def daily_batch_run(spark: SparkSession, tables_dir: str, day: str = "2026-03-07
         "app_funnel", "user_profiles", "profile_store")}
 
     typed = ingested_log(spark, tables_dir).select(*AD_LOG_COLUMNS)
-    write_ad_log_partitioned(typed, paths["ad_log"], PARTITION_KEYS)
-    log = read_ad_log(spark, paths["ad_log"], PARTITION_KEYS)
+    working_copy = os.path.join(out, "_ad_log")
+    write_ad_log(typed, working_copy)
+    log = read_ad_log(spark, working_copy, PARTITION_KEYS)
+    write_ad_log_partitioned(log, paths["ad_log"], PARTITION_KEYS)
 
     catalog = read_table(spark, tables_dir, "app_catalog")
     app_dict = load_app_dict(catalog)
