@@ -8,7 +8,8 @@ common subsequence, and lines found in a neighbour too are deleted.
 Pages say much about their parts themselves.  Menus, headers, footers, adverts
 and the like go by their markup, and text inside an ``article`` or ``main``
 element is the page's own even if a neighbour repeats it (articles are copied
-and quoted).  Differencing decides on pages and blocks without such marks.
+and quoted).  Differencing decides on all blocks without such marks, those
+beside an article included: a headline above it stays, the site's name goes.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -167,14 +169,21 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def _own_text(lines, *neighbours) -> str:
-    if any(own for _, own in lines):
-        return "\n".join(line for line, own in lines if own)
-    texts = [line for line, _ in lines]
-    others = [[line for line, _ in n] for n in neighbours]
+def template_lines(lines: list, own: list[bool], neighbours: list[list]) -> list[int]:
+    """Which lines of a page are not its own: those that a neighbour shares,
+    unless markup says that they are the article's.
+
+    A page with an article but without a neighbour to compare it with keeps its
+    article only.
+    """
     # A copy under another URL does not tell the template from the text.
-    gone = set().union(*(shared_lines(texts, other) for other in others if other != texts))
-    return "\n".join(line for i, line in enumerate(texts) if i not in gone)
+    others = [other for other in neighbours if other != lines]
+    shared = set().union(*(shared_lines(lines, other) for other in others)) if others or not any(own) else range(len(lines))
+    return [i for i in shared if not own[i]]
+
+
+def _fingerprint(line: str) -> int:
+    return int.from_bytes(blake2b(line.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
 
 def neighbouring_urls(urls: DataFrame) -> DataFrame:
@@ -237,34 +246,40 @@ def main_text(pages: DataFrame, url: str = "url", html: str = "html", text: str
         "host", "path", F.coalesce(F.regexp_extract("u", r"^[^?#]*\?([^#]*)", 1), F.lit("")).alias("query"),
         "row", "html", F.xxhash64("html").alias("version"))
 
-    def alone(batches):
-        """Texts of pages that need no neighbours; the others keep their HTML."""
+    def fingerprints(batches):
         for batch in batches:
-            hosts, sources, texts = batch.column("host").to_pylist(), batch.column("html").to_pylist(), []
-            for i, host in enumerate(hosts):
-                lines = page_lines(sources[i] or "")
-                texts.append(None if host and lines and not any(own for _, own in lines) else _own_text(lines))
-            left = pa.array([source if done is None else None for source, done in zip(sources, texts)], pa.string())
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in (*address, "row")), left, pa.array(texts, pa.string())],
-                                             names=[*address, "row", "html", "text"])
+            pages = [page_lines(source) for source in batch.column("html").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in page), pa.array([[_fingerprint(line) for line, _ in p] for p in pages], pa.list_(pa.int64())),
+                 pa.array([[own for _, own in p] for p in pages], pa.list_(pa.bool_()))], names=[*page, "lines", "own"])
 
     def compared(batches):
         for batch in batches:
-            texts = [_own_text(page_lines(source), *map(page_lines, near or ()))
-                     for source, near in zip(batch.column("html").to_pylist(), batch.column("near").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
-
-    read = placed.mapInArrow(alone, placed.select(*address, "row", "html", F.lit(None).cast("string").alias("text")).schema)
-    unmarked = read.where("text is null")
-    urls = placed.where("host <> '' and html is not null").groupBy(*address).agg(F.min("version").alias("version"))
-    pairs = stored(neighbouring_urls(urls).join(unmarked.select(*address).distinct(), address, "left_semi")
-                   .select(*address, F.explode("near").alias("other")))
-    wanted = stored(pairs.select("host", "other.*").distinct())
-    others = placed.join(wanted, [*address, "version"]).groupBy(*address, "version").agg(F.first("html").alias("source"))
-    near = pairs.join(others.select("host", F.struct("path", "query", "version").alias("other"), "source"), ["host", "other"]) \
-        .groupBy(*address).agg(F.collect_list("source").alias("near"))
-    result = read.where("text is not null").select("row", "text").unionByName(
-        unmarked.join(near, address, "left").select("row", "html", "near").mapInArrow(compared, read.select("row", "text").schema))
+            gone = [template_lines(lines, own, near or []) for lines, own, near in zip(*(batch.column(c).to_pylist() for c in ("lines", "own", "near")))]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in page), pa.array(gone, pa.list_(pa.int32()))], names=[*page, "gone"])
+
+    def texts(batches):
+        for batch in batches:
+            out = []
+            for host, source, gone in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "gone"))):
+                lines = page_lines(source or "")
+                gone = set(gone or () if host else template_lines([line for line, _ in lines], [own for _, own in lines], []))
+                out.append("\n".join(line for i, (line, _) in enumerate(lines) if i not in gone))
+            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(out, pa.string())], names=["row", "text"])
+
+    # Neighbours exchange fingerprints of their lines, not the pages themselves.
+    page = [*address, "version"]
+    key = "host string, path string, query string, version long"
+    known = placed.where("host <> '' and html is not null").select(*page, "html").mapInArrow(
+        fingerprints, f"{key}, lines array<long>, own array<boolean>")
+    known = stored(known.groupBy(*page).agg(F.first("lines").alias("lines"), F.first("own").alias("own")))
+    pairs = neighbouring_urls(known.groupBy(*address).agg(F.min("version").alias("version"))).select(*address, F.explode("near").alias("other"))
+    near = pairs.join(known.select("host", F.struct("path", "query", "version").alias("other"), "lines"), ["host", "other"]) \
+        .groupBy(*address).agg(F.collect_list("lines").alias("near"))
+    gone = stored(known.join(near, address, "left").select(*page, "lines", "own", "near")
+                  .mapInArrow(compared, f"{key}, gone array<int>").where(F.size("gone") > 0))
+    result = placed.join(gone, page, "left").select("row", "host", "html", "gone")
+    result = result.mapInArrow(texts, result.select("row", F.lit("").alias("text")).schema)
     return result.select(*[F.col(f"row.`{c}`").alias(c) for c in kept], F.col("text").alias(text))
 
 

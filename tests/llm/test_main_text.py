@@ -79,3 +79,10 @@ def test_articles_keep_their_titles_and_own_names():
             '<p class="share-price">Shares rose.</p><section class="related-work">Others</section><div class="share">Tell</div>'
             '<div class="adverts">Buy</div></article><div class="share-box">Post</div>')
     assert [line for line, _ in page_lines(page)] == ["Title", "Lead", "Shares rose.", "Others"]
+
+
+def test_differencing_decides_on_blocks_beside_an_article(spark):
+    page = lambda i: f"<div>Site name</div><h1>Headline {i}</h1><article><p>Text {i}</p><p>Quoted</p></article><div>All about us</div>"
+    rows = [(i, f"http://a.org/{i}", page(i)) for i in range(4)] + [(9, "http://b.org/", page(9)), (10, None, page(10))]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Headline {i}\nText {i}\nQuoted" for i in range(4)} | {i: f"Text {i}\nQuoted" for i in (9, 10)}
