@@ -2,8 +2,8 @@
 
 Vectors are spread over shards of bounded size, and a task builds the graph of
 each shard (:mod:`adlens.llm.small_world`), widening its beam until an audit
-against all of the shard passes.  Every vector then asks every shard, in
-blocks, for vectors within the threshold.  Each link found is confirmed in
+against all of the shard passes.  Every vector then asks every shard for
+vectors within the threshold: the vectors stream past the graph.  Each link found is confirmed in
 double precision and counted; a task passes on only as many links as join the
 same components.
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +26,11 @@ from adlens.sources.tables import read_table
 
 COSINE = 0.9
 SHARD_VECTORS = 16_000
-BLOCK_VECTORS = 8_000
+LARGER = 4
 _MARGIN = 1e-4  # single precision is this close
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    column = column.combine_chunks()
+def _matrix(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
@@ -40,47 +40,78 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return exact / np.linalg.norm(exact, axis=1, keepdims=True)
 
 
-def _build(cosine: float):
+def build_shard(cosine: float):
+    """Grouped tasks that index the vectors of one shard: one row with all of it."""
     def run(table: pa.Table) -> pa.Table:
         table = table.take(np.random.default_rng(0).permutation(len(table)))
-        vectors = _matrix(table["vector"])
-        graph = SmallWorld.build(_unit(vectors).astype(np.float32), cosine - _MARGIN)
-        return pa.table({"width": table["width"][:1], "shard": table["shard"][:1],
-                         "nodes": [table["node"].combine_chunks().to_numpy()], "copies": [table["copies"].combine_chunks().to_numpy()],
-                         "vectors": [vectors.astype(np.float64).ravel()], "graph": pa.array([graph.to_bytes()], pa.binary())})
+        graph = SmallWorld.build(_unit(_matrix(table["vector"].combine_chunks())).astype(np.float32), cosine - _MARGIN)
+        whole = lambda name: pa.ListArray.from_arrays([0, len(table)], table[name].combine_chunks())
+        return pa.table({"width": table["width"][:1], "shard": table["shard"][:1], "nodes": whole("node"), "copies": whole("copies"),
+                         "vectors": whole("vector"), "graph": pa.array([graph.to_bytes()], pa.binary())})
     return run
 
 
-def _ask(cosine: float):
-    """Each asking vector with how many it is linked to, then links that join
-    the same components as all links found: at most one for each vector."""
-    def run(index: pa.Table, asked: pa.Table) -> pa.Table:
+class _Shard:
+    """One shard's graph and vectors, and which of them its links have joined so far."""
+
+    def __init__(self, row: pa.RecordBatch, cosine: float):
+        column = lambda name: row.column(name).flatten()
+        self.width = row.column("width")[0]
+        self._nodes, self._copies = column("nodes").to_numpy(), column("copies").to_numpy()
+        self._exact, self._cosine = _unit(_matrix(column("vectors"))), cosine
+        self._graph = SmallWorld.from_bytes(row.column("graph")[0].as_py())
+        self._first = np.arange(len(self._nodes))  # of each vector's component, as far as known
+
+    def ask(self, asked: pa.RecordBatch) -> pa.RecordBatch:
+        """Each asking vector that is linked, with one of those it is linked to and how many they are."""
         a, b, counts = [], [], []
-        if len(index) and len(asked):
-            column = lambda name: index[name].combine_chunks().flatten().to_numpy()
-            graph, nodes, copies = SmallWorld.from_bytes(index["graph"][0].as_py()), column("nodes"), column("copies")
-            exact, own, queries = _unit(column("vectors").reshape(len(nodes), -1)), asked["node"].to_numpy(), _unit(_matrix(asked["vector"]))
-            first = np.arange(len(nodes))  # of each vector's component, as far as known
-            for query, found in graph.within(queries.astype(np.float32), cosine - _MARGIN):
-                near = np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", queries[query[i:i + 65536]], exact[found[i:i + 65536]])
-                                                      for i in range(0, len(query), 65536))])
-                real = (near >= cosine) & (own[query] != nodes[found])
-                order = np.argsort(query[real], kind="stable")
-                query, found = query[real][order], found[real][order]
-                asking, at = np.unique(query, return_index=True)
-                for linked in np.split(found, at[1:]) if len(at) else []:
-                    joined = np.unique(first[linked])
-                    if len(joined) > 1:
-                        first[np.isin(first, joined)] = joined[0]
-                a.append(own[asking])
-                b.append(nodes[found[at]])
-                counts.append(np.add.reduceat(copies[found], at) if len(at) else at)
-            moved = np.flatnonzero(first != np.arange(len(nodes)))
-            a.append(nodes[moved])
-            b.append(nodes[first[moved]])
-            counts.append(np.zeros(len(moved), np.int64))
-        return pa.table({name: pa.array(np.concatenate([np.zeros(0, np.int64), *values]), pa.int64())
-                         for name, values in (("a", a), ("b", b), ("links", counts))})
+        nodes, first, cosine = self._nodes, self._first, self._cosine
+        own, queries = asked.column("node").to_numpy(), _unit(_matrix(asked.column("vector")))
+        for query, found in self._graph.within(queries.astype(np.float32), cosine - _MARGIN):
+            near = np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", queries[query[i:i + 65536]], self._exact[found[i:i + 65536]])
+                                                  for i in range(0, len(query), 65536))])
+            real = (near >= cosine) & (own[query] != nodes[found])
+            order = np.argsort(query[real], kind="stable")
+            query, found = query[real][order], found[real][order]
+            asking, at = np.unique(query, return_index=True)
+            for linked in np.split(found, at[1:]) if len(at) else []:
+                joined = np.unique(first[linked])
+                if len(joined) > 1:
+                    first[np.isin(first, joined)] = joined[0]
+            a.append(own[asking])
+            b.append(nodes[found[at]])
+            counts.append(np.add.reduceat(self._copies[found], at) if len(at) else at)
+        return _links(a, b, counts)
+
+    def joined(self) -> pa.RecordBatch:
+        """Links that join the shard's vectors as all links found do: at most one for each vector."""
+        moved = np.flatnonzero(self._first != np.arange(len(self._nodes)))
+        return _links([self._nodes[moved]], [self._nodes[self._first[moved]]], [np.zeros(len(moved), np.int64)])
+
+
+def _links(*columns: list[np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.zeros(0, np.int64), *c]), pa.int64()) for c in columns],
+                                      names=["a", "b", "links"])
+
+
+def ask_shards(cosine: float):
+    """Tasks that read a shard's graph, then the vectors that ask it, batch by batch."""
+    def run(batches):
+        shard = None
+        for batch in batches:
+            graphs = np.flatnonzero(batch.column("graph").is_valid().to_numpy(zero_copy_only=False)).tolist()
+            for at, end in zip([0, *graphs], [*graphs, len(batch)]):
+                rows = batch.slice(at, end - at)
+                if len(rows) and rows.column("graph")[0].is_valid:
+                    if shard:
+                        yield shard.joined()
+                    shard, rows = _Shard(rows.slice(0, 1), cosine), rows.slice(1)
+                if shard:  # vectors of a length that the shard doesn't hold have nothing to ask
+                    rows = rows.filter(pc.equal(rows.column("width"), shard.width))
+                    if len(rows):
+                        yield shard.ask(rows)
+        if shard:
+            yield shard.joined()
     return run
 
 
@@ -92,18 +123,24 @@ def embedding_links(vectors: DataFrame, cosine: float = COSINE, shard_vectors: i
     that it is linked to.  The pairs a, b join the same components as all links
     do, but are no more than the vectors that meet in a task, however many of
     them are near each other.
+
+    Once there is a shard of ``shard_vectors`` for every core, shards grow to
+    ``LARGER`` times that before there are more of them.
     """
-    count = vectors.count()
-    shards, blocks = max(1, -(-count // shard_vectors)), max(1, -(-count // BLOCK_VECTORS))
+    count, cores = vectors.count(), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(1, min(-(-count // shard_vectors), cores), -(-count // (LARGER * shard_vectors)))
+    parts = -(-2 * cores // shards)  # of the asking vectors, so that few shards keep all cores busy, too
     part = lambda n, salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     placed = vectors.select("node", "vector", "copies", F.size("vector").alias("width"))
+    kind = vectors.schema["vector"].dataType.simpleString()
     index = materialize(placed.withColumn("shard", part(shards, 1)).groupBy("width", "shard").applyInArrow(
-        _build(cosine), "width int, shard int, nodes array<long>, copies array<long>, vectors array<double>, graph binary"))
-    to_ask = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    asked = placed.drop("copies").withColumn("block", part(blocks, 2)) \
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    keys = ("width", "shard", "block")
-    return to_ask.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(_ask(cosine), "a long, b long, links long")
+        build_shard(cosine), f"width int, shard int, nodes array<long>, copies array<long>, vectors array<{kind}>, graph binary"))
+    asked = placed.drop("copies").withColumn("part", part(parts, 2)).withColumn("shard", each(shards))
+    met = index.withColumn("part", each(parts)).unionByName(asked, allowMissingColumns=True)
+    # A graph comes before the vectors that ask it, so a task holds one graph and one batch of vectors.
+    return (met.repartitionById(shards * parts, F.col("shard") * parts + F.col("part"))
+            .sortWithinPartitions("width", F.col("graph").isNull()).mapInArrow(ask_shards(cosine), "a long, b long, links long"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, vector_id: str = "vec_id", vector: str = "embedding", cosine: float = COSINE,

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from adlens.llm.embedding_links import near_duplicate_embeddings, near_duplicate_vectors
+from adlens.llm.embedding_links import ask_shards, build_shard, near_duplicate_embeddings, near_duplicate_vectors
 from adlens.llm.small_world import SmallWorld
 
 
@@ -33,6 +34,29 @@ def test_search_finds_near_vectors():
     assert truth[query, found].all() and len(set(zip(query, found))) == len(query) >= 0.95 * truth.sum()
 
 
+def test_vectors_stream_past_a_graph():
+    x = np.random.default_rng(4).normal(size=(900, 8))
+    rows = pa.table({"width": pa.array([8] * 900, pa.int32()), "shard": pa.array([0] * 900, pa.int32()), "node": range(900),
+                     "copies": [1] * 900, "vector": x.tolist()})
+    graph = build_shard(0.9)(rows).to_batches()
+    rows = rows.drop_columns("copies")
+    schema = pa.unify_schemas([graph[0].schema, rows.schema])
+    whole = lambda part: pa.RecordBatch.from_arrays(
+        [part.column(f.name) if f.name in part.schema.names else pa.nulls(len(part), f.type) for f in schema], schema=schema)
+    read = []
+
+    def batches():
+        for part in graph + rows.to_batches(max_chunksize=100):
+            read.append(len(part))
+            yield whole(part)
+    links, first = 0, None
+    for found in ask_shards(0.9)(batches()):
+        first = first or len(read)
+        links += sum(found["links"].to_pylist())
+    assert first == 2 and read == [1] + [100] * 9
+    assert links == sum(n for n, _ in expected(list(enumerate(x.tolist()))).values())
+
+
 def test_job_on_tables(spark, sf001):
     table = spark.read.parquet(os.path.join(sf001, "embeddings.parquet"))
     got = near_duplicate_embeddings(spark, sf001).collect()
