@@ -3,7 +3,8 @@
 Words that share an ending share its states, so the automaton stays small.
 Every transition knows how many words sort before those that follow it; the
 sum along a path is the word's number, which points to its ids.  The whole
-lexicon is one block of bytes that tasks map into memory and read in place.
+lexicon is one block of bytes that tasks map into memory and read in place; only
+the places of its transitions are kept beside it, to find them at once.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 import mmap
 import struct
 import tempfile
-from bisect import bisect_left
 
 
 def compile_lexicon(entries: dict[bytes, list[int]]) -> bytes:
@@ -77,15 +77,15 @@ class Lexicon:
         for size in (moves, moves, moves, states, starts, ids):
             parts.append(view[at:at + size])
             at += size
-        self._keys, self._targets, self._before, self._final, self._starts, self._ids = parts
+        keys, self._targets, self._before, self._final, self._starts, self._ids = parts
+        self._moves = {key: at for at, key in enumerate(keys)}
 
     def get(self, word: bytes) -> list[int] | None:
         """The word's ids, or None if the lexicon lacks it."""
-        state, number, keys = self._root, 0, self._keys
+        state, number, move = self._root, 0, self._moves.get
         for byte in word:
-            key = state << 8 | byte
-            at = bisect_left(keys, key)
-            if at == len(keys) or keys[at] != key:
+            at = move(state << 8 | byte)
+            if at is None:
                 return None
             number += self._before[at]
             state = self._targets[at]

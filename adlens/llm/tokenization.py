@@ -68,8 +68,9 @@ class WordBpe:
         letters = _byte_letters()
         self._inner = [vocabulary[c] for c in letters]
         self._final = [vocabulary[c + end] for c in letters]
-        pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self._merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)}
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self._ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self._merged = [vocabulary[a + b] for a, b in pairs]
         self._added = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self._word = regex.compile(WORD)
         # Letters newer than Python's tables: the tokenizer's own code splits those texts.
@@ -113,35 +114,35 @@ class WordBpe:
         if len(ids) <= SHORT_WORD:
             return self._merge_short(ids)
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        heap = [(*m, i) for i, pair in enumerate(zip(ids, ids[1:])) if (m := self._merges.get(pair))]
+        heap = [(rank, i) for i, pair in enumerate(zip(ids, ids[1:])) if (rank := self._ranks.get(pair)) is not None]
         heapq.heapify(heap)
         while heap:
-            rank, new, i = heapq.heappop(heap)
+            rank, i = heapq.heappop(heap)
             j = after[i]
-            if ids[i] is None or j == len(ids) or self._merges.get((ids[i], ids[j])) != (rank, new):
+            if ids[i] is None or j == len(ids) or self._ranks.get((ids[i], ids[j])) != rank:
                 continue
-            ids[i], ids[j], after[i] = new, None, after[j]
+            ids[i], ids[j], after[i] = self._merged[rank], None, after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
-                if m := self._merges.get((new, ids[after[i]])):
-                    heapq.heappush(heap, (*m, i))
-            if before[i] >= 0 and (m := self._merges.get((ids[before[i]], new))):
-                heapq.heappush(heap, (*m, before[i]))
+                if (rank := self._ranks.get((ids[i], ids[after[i]]))) is not None:
+                    heapq.heappush(heap, (rank, i))
+            if before[i] >= 0 and (rank := self._ranks.get((ids[before[i]], ids[i]))) is not None:
+                heapq.heappush(heap, (rank, before[i]))
         return [i for i in ids if i is not None]
 
 
     def _merge_short(self, ids: list[int]) -> list[int]:
         """The same, by looking at all pairs each time."""
-        merges, none = self._merges, (len(self._merges), -1)
-        pairs = [merges.get(pair, none) for pair in zip(ids, ids[1:])]
-        while pairs and (best := min(pairs)) is not none:
+        rank, none = self._ranks.get, len(self._merged)
+        pairs = [rank(pair, none) for pair in zip(ids, ids[1:])]
+        while pairs and (best := min(pairs)) != none:
             i = pairs.index(best)
-            ids[i:i + 2] = [best[1]]
-            del pairs[i]
+            ids[i] = new = self._merged[best]
+            del ids[i + 1], pairs[i]
             if i < len(pairs):
-                pairs[i] = merges.get((best[1], ids[i + 1]), none)
+                pairs[i] = rank((new, ids[i + 1]), none)
             if i:
-                pairs[i - 1] = merges.get((ids[i - 1], best[1]), none)
+                pairs[i - 1] = rank((ids[i - 1], new), none)
         return ids
 
 
