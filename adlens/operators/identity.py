@@ -68,11 +68,12 @@ def person_tags(user_tags: DataFrame, persons: DataFrame) -> DataFrame:
     """(person_id, tag, weight): per-user tag sums moved to their persons.
 
     Tags are summed per user before the join, so the join sees one row per
-    user and tag instead of one per event.
+    user and tag instead of one per event.  The sums are dealt by person, so
+    that a person's profile and IDs meet without a further shuffle.
     """
     p = persons.select(F.col("id").alias("user_id"), "person_id")
-    return (user_tags.join(p, "user_id")
-            .groupBy("person_id", "tag")
+    return (user_tags.join(p, "user_id").select("person_id", "tag", "weight")
+            .repartition("person_id").groupBy("person_id", "tag")
             .agg(F.sum("weight").cast("bigint").alias("weight")))
 
 

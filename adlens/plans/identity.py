@@ -10,7 +10,7 @@ from adlens.operators.graph import component_members, connected_components
 from adlens.operators.profiles import PERSON_STORE_LAYOUT, replace_day, update_person_store
 from adlens.plans.inputs import ad_log
 from adlens.plans.tags import Dictionaries
-from adlens.session import materialize, work_path
+from adlens.session import stored, work_path
 from adlens.sinks.writers import write_and_read_profiles
 from adlens.sources.identity_records import read_identity_records as parse_records
 from adlens.sources.tables import read_table
@@ -29,7 +29,7 @@ def identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _person_tags(spark: SparkSession, tables_dir: str, with_districts: bool):
     log = ad_log(spark, tables_dir)
     d = Dictionaries(spark, tables_dir)
-    persons = materialize(I.identity_components(log))
+    persons = stored(I.identity_components(log))
     tags = I.person_profiles(log, d.stop_words, d.app_dict,
                              d.district_cells if with_districts else None,
                              persons=persons)

@@ -178,6 +178,16 @@ def test_profiles_are_dealt_by_user(spark):
     assert shuffles(profiles.join(persons.hint("merge"), "user_id")) == shuffles(profiles) + 1
 
 
+def test_sums_are_shuffled_once_per_user_and_once_per_person(spark):
+    events = [dict(imei="A1", keywords="news")] * 3 + [dict(imei="B1", keywords="news|tv show"), dict(imei="C1", keywords="news")]
+    profiles = TG.tag_events(typed_rows(spark, events), ["keyword"])
+    persons = spark.createDataFrame([("IM:A1", "P"), ("IM:B1", "P"), ("IM:C1", "Q")], "id string, person_id string")
+    tags = I.person_tags(profiles, persons.hint("broadcast"))
+    assert shuffles(profiles) == 1 and shuffles(tags) == 2
+    assert shuffles(tags.groupBy("person_id").count()) == 2
+    assert as_dict(tags, "person_id") == {"P": {"Knews": 4, "Ktv show": 1}, "Q": {"Knews": 1}}
+
+
 def test_links_of_events_are_shuffled_once(spark):
     from adlens.operators.identity import co_occurrence_stars
     stars = co_occurrence_stars(typed_rows(spark, [dict(imei="A1", mac="M1"), dict(imei="A1", mac="M1")])).distinct()
